@@ -188,12 +188,15 @@ def status_headline(r: DataFrame) -> DataFrame:
 def latest_rows(r: DataFrame, n: int = 3) -> DataFrame:
     """Per zone, the ``n`` newest readings, whole, with their rank (NULL instants last).
 
+    Rows sharing an instant are ordered by their values, so ranks are stable.
+
     ``row_number() <= n`` over a per-zone window plans as a group limit that
     keeps only ``n`` rows per zone in each task before the shuffle, so a hot
     zone never moves more than ``n`` rows per task.
     """
     r = without_partition(r)
-    w = Window.partitionBy(ZONE).orderBy(F.desc_nulls_last(DATETIME))
+    ties = [F.desc_nulls_last(f"`{c}`") for c in r.columns if c not in (ZONE, DATETIME)]
+    w = Window.partitionBy(ZONE).orderBy(F.desc_nulls_last(DATETIME), *ties)
     ranked = r.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     rest = [c for c in r.columns if c != ZONE]
     return ranked.select(ZONE, "rank", *[F.col(f"`{c}`") for c in rest])
@@ -206,3 +209,109 @@ def describe_readings(spark: SparkSession, r: DataFrame) -> DataFrame:
         for i, f in enumerate(without_partition(r).schema.fields)
     ]
     return spark.createDataFrame(rows, "position INT, column_name STRING, column_type STRING")
+
+
+# Reference SQL (DuckDB) for the headlines. ``{clock}`` is the period CTE of
+# :data:`gridlens.operators.periods.CLOCK_SQL`; local hours are Europe/Rome.
+_HOUR_SQL = "CAST(hour(timezone('Europe/Rome', datetime)) AS INTEGER)"
+_DAY_TYPE_SQL = (
+    "CASE WHEN isodow(timezone('Europe/Rome', datetime)) IN (6, 7) THEN 'Weekend' ELSE 'Weekday' END"
+)
+_R_SQL = " + ".join(f"COALESCE({c}, 0)" for c in RENEWABLE)
+_F_SQL = " + ".join(f"COALESCE({c}, 0)" for c in FOSSIL)
+_CURVE_SQL = (
+    "curve AS (SELECT zone, " + _HOUR_SQL + " AS hour, " + _DAY_TYPE_SQL + " AS day_type, "
+    "round(avg(load)) AS load_mw FROM period GROUP BY ALL)"
+)
+
+PERIOD_RENEWABLE_SHARE_SQL = (
+    "WITH {clock} SELECT zone, sum(0 + " + _R_SQL + ") / NULLIF(sum(0 + " + _R_SQL + ") + sum(0 + "
+    + _F_SQL + "), 0) * 100 AS renewable_pct FROM period GROUP BY zone"
+)
+
+WEEKEND_LOAD_GAP_SQL = (
+    "WITH {clock}, " + _CURVE_SQL + " SELECT zone, bool_or(day_type = 'Weekend') AS has_weekend, "
+    "(1 - avg(load_mw) FILTER (WHERE day_type = 'Weekend') / "
+    "NULLIF(avg(load_mw) FILTER (WHERE day_type = 'Weekday'), 0)) * 100 AS gap_pct "
+    "FROM curve GROUP BY zone"
+)
+
+LOAD_CURVE_PIVOT_SQL = (
+    "WITH {clock}, " + _CURVE_SQL + " SELECT zone, hour, "
+    "max(load_mw) FILTER (WHERE day_type = 'Weekday') AS weekday_mw, "
+    "max(load_mw) FILTER (WHERE day_type = 'Weekend') AS weekend_mw FROM curve GROUP BY zone, hour"
+)
+
+NIGHT_MIX_LONG_SQL = (
+    "WITH {clock}, m AS (SELECT zone, round(avg(COALESCE(fossil_gas, 0))) AS gas, "
+    "round(avg(0 + " + _R_SQL + ")) AS renewable, "
+    "round(avg(GREATEST(COALESCE(cross_border_electricity_trading, 0), 0))) AS import, "
+    "round(avg(COALESCE(hydro_pumped_storage, 0))) AS pumped "
+    "FROM period WHERE COALESCE(solar, 0) = 0 GROUP BY zone) "
+    "SELECT zone, source, mw FROM m UNPIVOT INCLUDE NULLS "
+    "(mw FOR source IN (gas, renewable, import, pumped))"
+)
+
+CLEANEST_HOUR_SQL = (
+    "WITH {clock}, h AS (SELECT zone, " + _HOUR_SQL + " AS hour, "
+    "round(avg(renewable_share_of_generation) * 10) / 10 AS renewable_pct FROM period GROUP BY ALL) "
+    "SELECT zone, hour, renewable_pct FROM (SELECT *, row_number() OVER (PARTITION BY zone "
+    "ORDER BY renewable_pct DESC, hour) AS rn FROM h WHERE renewable_pct IS NOT NULL) WHERE rn = 1"
+)
+
+PEAK_SOLAR_COVERAGE_SQL = (
+    "WITH {clock}, h AS (SELECT zone, " + _HOUR_SQL + " AS hour, round(avg(load)) AS load_mw, "
+    "round(avg(solar)) AS solar_mw, "
+    "round(avg(solar) / NULLIF(avg(load), 0) * 100 * 10) / 10 AS coverage_pct FROM period GROUP BY ALL) "
+    "SELECT zone, hour, load_mw, solar_mw, coverage_pct FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY zone ORDER BY coverage_pct DESC, hour) AS rn FROM h "
+    "WHERE hour BETWEEN 10 AND 16 AND coverage_pct IS NOT NULL) WHERE rn = 1"
+)
+
+PEAK_DEMAND_SQL = (
+    "WITH {clock}, " + _CURVE_SQL + " SELECT zone, hour, day_type, load_mw FROM (SELECT *, "
+    "row_number() OVER (PARTITION BY zone ORDER BY load_mw DESC, hour, day_type) AS rn "
+    "FROM curve WHERE load_mw IS NOT NULL) WHERE rn = 1"
+)
+
+_NEWEST_SQL = (
+    "newest AS (SELECT zone, datetime AS updated_at, renewable_share_of_generation AS renewable_pct, "
+    "load AS load_mw, cross_border_electricity_trading AS balance_mw, row_number() OVER "
+    "(PARTITION BY zone ORDER BY datetime DESC, renewable_share_of_generation DESC NULLS LAST, "
+    "load DESC NULLS LAST, cross_border_electricity_trading DESC NULLS LAST) AS rn "
+    "FROM grid_readings WHERE datetime IS NOT NULL)"
+)
+
+LATEST_STATUS_SQL = (
+    "WITH " + _NEWEST_SQL + " SELECT zone, updated_at, renewable_pct, load_mw, balance_mw "
+    "FROM newest WHERE rn = 1"
+)
+
+STATUS_HEADLINE_SQL = (
+    "WITH " + _NEWEST_SQL + " SELECT zone, updated_at, renewable_pct, load_mw, "
+    "abs(balance_mw) AS trade_mw, CASE WHEN balance_mw > 0 THEN 'import' "
+    "WHEN balance_mw <= 0 THEN 'export' END AS direction FROM newest WHERE rn = 1"
+)
+
+DESCRIBE_READINGS_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE WHEN data_type = 'VARCHAR' THEN 'STRING'
+            WHEN data_type LIKE 'TIMESTAMP%' THEN 'TIMESTAMP' ELSE data_type END AS column_type
+FROM information_schema.columns WHERE table_name = 'grid_readings'
+"""
+
+#: Measure columns of the readings export, in table order (tie-break of LATEST_ROWS_SQL).
+READINGS_MEASURES = (
+    "cross_border_electricity_trading", "nuclear", "hydro_run_of_river", "biomass",
+    "fossil_brown_coal_lignite", "fossil_hard_coal", "fossil_oil", "fossil_coal_derived_gas",
+    "fossil_gas", "geothermal", "hydro_water_reservoir", "hydro_pumped_storage", "others",
+    "waste", "wind_offshore", "wind_onshore", "solar", "battery_storage", "load",
+    "renewable_share_of_generation",
+)
+
+LATEST_ROWS_SQL = (
+    "SELECT * FROM (SELECT zone, CAST(row_number() OVER (PARTITION BY zone ORDER BY "
+    "datetime DESC NULLS LAST, "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in READINGS_MEASURES)
+    + ") AS INTEGER) AS rank, * EXCLUDE (zone) FROM grid_readings) WHERE rank <= {n}"
+)

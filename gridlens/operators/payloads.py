@@ -118,32 +118,34 @@ def validate_payloads(raw: DataFrame) -> DataFrame:
 
 
 def _named_series(parsed: DataFrame) -> Column:
-    """``[{col, data}]``: each series with its storage column name."""
-    return F.transform(
+    """``[{col, data}]``: each series of a valid payload with its storage column name;
+    NULL for a rejected payload."""
+    named = F.transform(
         F.col("_p")["production_types"],
         lambda s: F.struct(series_column(s["name"]).alias("col"), s["data"].alias("data")),
     )
+    return F.when(F.col("valid"), named)
 
 
-def series_first_seen(valid: DataFrame) -> DataFrame:
+def series_first_seen(classified: DataFrame) -> DataFrame:
     """Each column name of valid payloads with where it first appears.
 
     Order of first appearance is by ``fetched_at``, then ``payload_id``, then
-    place in ``production_types``.
+    place in ``production_types``. Rejected payloads generate no names.
     """
-    named = valid.select(
-        "fetched_at", "payload_id", F.posexplode(_named_series(valid)).alias("idx", "s")
+    named = classified.select(
+        "fetched_at", "payload_id", F.posexplode(_named_series(classified)).alias("idx", "s")
     )
     first = F.min(F.struct("fetched_at", "payload_id", "idx"))
     return named.groupBy(F.col("s")["col"].alias("column_name")).agg(first.alias("first_seen"))
 
 
-def discover_columns(valid: DataFrame) -> list[str]:
+def discover_columns(classified: DataFrame) -> list[str]:
     """Column names found in valid payloads, in order of first appearance.
 
     Only the distinct names (a few dozen) are collected to the driver.
     """
-    rows = series_first_seen(valid).collect()
+    rows = series_first_seen(classified).collect()
     rows.sort(key=lambda r: (r["first_seen"]["fetched_at"], r["first_seen"]["payload_id"],
                              r["first_seen"]["idx"]))
     return [r["column_name"] for r in rows]
@@ -155,27 +157,35 @@ def _named(column: str):
 
 
 def decode_rows(
-    valid: DataFrame,
+    classified: DataFrame,
     columns: Sequence[str],
     tz: str = DEFAULT_TZ,
     carry: Sequence[str] = ("payload_id", "zone", "fetched_at", "landed_at"),
 ) -> DataFrame:
-    """One wide row per time-axis position of each valid payload.
+    """One wide row per time-axis position of each valid payload of ``classified``.
 
     ``columns`` are the measure columns to fill; a series fills the column of
     its name, the last series wins when several give one name, a column
     absent from a payload is NULL, and ``null``/NaN become NULL. Empty arrays
-    give no rows; a time axis without series gives all-NULL rows.
+    give no rows; a time axis without series gives all-NULL rows; rejected
+    payloads give none.
+
+    Validity gates the generator instead of a filter: a filter on a column
+    derived from the parsed document would be pushed below the parse and
+    evaluate it once per reference.
     """
-    named = _named_series(valid)
+    step = classified.select(
+        *carry,
+        F.when(F.col("valid"), F.col("_p")["unix_seconds"]).alias("_ts"),
+        _named_series(classified).alias("_named"),
+    )
+    named = F.col("_named")
     empty = F.array().cast("array<double>")
-    arrays = [F.col("_p")["unix_seconds"].alias("_ts")]
+    arrays = [F.col("_ts")]
     for i, c in enumerate(columns):
         last = F.try_element_at(F.filter(named, _named(c)), F.lit(-1))
         arrays.append(F.coalesce(last["data"], empty).alias(f"_m{i}"))
-    exploded = valid.select(
-        *carry, F.posexplode(F.arrays_zip(*arrays)).alias("pos", "_z")
-    )
+    exploded = step.select(*carry, F.posexplode(F.arrays_zip(*arrays)).alias("pos", "_z"))
     ts = F.timestamp_seconds(F.col("_z")["_ts"])
     null = F.lit(None).cast("double")
     return exploded.select(
@@ -236,17 +246,12 @@ def feed_lag_percentiles(classified: DataFrame, accuracy: int = 10_000) -> DataF
     partially per task, so a zone with most payloads is not one task's work.
     """
     p = F.col("_p")
+    usable = F.col("valid") & (F.size(p["unix_seconds"]) > 0)
+    lag = (F.unix_micros("fetched_at") / F.lit(1e6) - F.array_max(p["unix_seconds"])) / F.lit(60.0)
     lags = (
-        classified.where(F.col("valid") & (F.size(p["unix_seconds"]) > 0))
-        .select(
-            "payload_id",
-            ZONE,
-            (
-                (F.unix_micros("fetched_at") / F.lit(1e6) - F.array_max(p["unix_seconds"]))
-                / F.lit(60.0)
-            ).alias("lag_minutes"),
-        )
+        classified.select("payload_id", ZONE, F.when(usable, lag).alias("lag_minutes"))
         .dropDuplicates(["payload_id"])
+        .where(F.col("lag_minutes").isNotNull())
     )
     q = F.percentile_approx("lag_minutes", [0.5, 0.95], accuracy)
     agg = lags.groupBy(ZONE).agg(F.count(F.lit(1)).alias("n_payloads"), q.alias("_q"))

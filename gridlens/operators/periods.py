@@ -60,3 +60,18 @@ def zero_solar_rows(r: DataFrame, days: int, as_of: dt.datetime | str) -> DataFr
 def hour_band(r: DataFrame, lo: int = 10, hi: int = 16, tz: str = DEFAULT_TZ) -> DataFrame:
     """Rows whose local hour is in ``[lo, hi]``, so ``hi``:45 is in."""
     return r.where(local_hour(F.col(DATETIME), tz).between(lo, hi))
+
+
+# Reference SQL (DuckDB, over a view ``grid_readings``) for the period filters.
+# ``{days}`` is the period length; the clock is the snapshot horizon, as in
+# :func:`gridlens.functions.time.resolve_as_of`.
+CLOCK_SQL = """params AS (
+  SELECT to_timestamp(ceil(epoch(max(datetime)) / 86400) * 86400) AS as_of FROM grid_readings
+), period AS (
+  SELECT r.* FROM grid_readings r, params p
+  WHERE r.datetime >= p.as_of - to_seconds({days} * 86400)
+)"""
+
+TRAILING_DAYS_SQL = "WITH " + CLOCK_SQL + " SELECT * FROM period"
+
+ZERO_SOLAR_ROWS_SQL = "WITH " + CLOCK_SQL + " SELECT * FROM period WHERE COALESCE(solar, 0) = 0"

@@ -166,3 +166,63 @@ def cleanest_hours(r: DataFrame, k: int = 5, tz: str = DEFAULT_TZ) -> DataFrame:
     w = Window.partitionBy(ZONE).orderBy(F.desc_nulls_last("renewable_pct"), F.asc("hour"))
     ranked = agg.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(ZONE, "rank", "hour", "renewable_pct", "solar_mw", "gas_mw")
+
+
+# Reference SQL (DuckDB) for the profiles. ``{clock}`` is the period CTE of
+# :data:`gridlens.operators.periods.CLOCK_SQL`; local hours are Europe/Rome.
+_HOUR_SQL = "CAST(hour(timezone('Europe/Rome', datetime)) AS INTEGER)"
+_DAY_TYPE_SQL = (
+    "CASE WHEN isodow(timezone('Europe/Rome', datetime)) IN (6, 7) THEN 'Weekend' ELSE 'Weekday' END"
+)
+_RENEWABLE_SUM_SQL = " + ".join(f"COALESCE({c}, 0)" for c in RENEWABLE)
+
+RENEWABLE_SHARE_BY_HOUR_SQL = (
+    "WITH {clock} SELECT zone, " + _HOUR_SQL + " AS hour, "
+    "round(avg(renewable_share_of_generation) * 10) / 10 AS renewable_pct "
+    "FROM period GROUP BY ALL"
+)
+
+_COVERAGE_SQL = (
+    "SELECT zone, " + _HOUR_SQL + " AS hour, round(avg(load)) AS load_mw, "
+    "round(avg(solar)) AS solar_mw, "
+    "round(avg(solar) / NULLIF(avg(load), 0) * 100 * 10) / 10 AS coverage_pct "
+)
+
+SOLAR_VS_LOAD_SQL = "WITH {clock} " + _COVERAGE_SQL + "FROM period GROUP BY ALL"
+
+DAYTIME_SOLAR_COVERAGE_SQL = (
+    _COVERAGE_SQL + "FROM grid_readings WHERE datetime IS NOT NULL AND "
+    + _HOUR_SQL + " BETWEEN 10 AND 16 GROUP BY ALL"
+)
+
+LOAD_BY_DAY_TYPE_SQL = (
+    "WITH {clock} SELECT zone, " + _HOUR_SQL + " AS hour, " + _DAY_TYPE_SQL + " AS day_type, "
+    "round(avg(load)) AS load_mw FROM period GROUP BY ALL"
+)
+
+NIGHT_MIX_SQL = (
+    "WITH {clock} SELECT zone, round(avg(COALESCE(fossil_gas, 0))) AS gas_mw, "
+    f"round(avg(0 + {_RENEWABLE_SUM_SQL})) AS renewable_mw, "
+    "round(avg(GREATEST(COALESCE(cross_border_electricity_trading, 0), 0))) AS import_mw, "
+    "round(avg(COALESCE(hydro_pumped_storage, 0))) AS pumped_mw "
+    "FROM period WHERE COALESCE(solar, 0) = 0 GROUP BY zone"
+)
+
+DATA_COVERAGE_SQL = (
+    "SELECT zone, min(datetime) AS first_ts, max(datetime) AS last_ts, count(*) AS n_rows "
+    "FROM grid_readings GROUP BY zone"
+)
+
+CLEANEST_HOURS_SQL = """
+WITH h AS (
+  SELECT zone, CAST(hour(timezone('Europe/Rome', datetime)) AS INTEGER) AS hour,
+         round(avg(renewable_share_of_generation) * 10) / 10 AS renewable_pct,
+         round(avg(solar)) AS solar_mw, round(avg(fossil_gas)) AS gas_mw
+  FROM grid_readings WHERE datetime IS NOT NULL GROUP BY ALL
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY zone ORDER BY renewable_pct DESC NULLS LAST, hour)
+                 AS INTEGER) AS rank
+  FROM h
+)
+SELECT zone, rank, hour, renewable_pct, solar_mw, gas_mw FROM ranked WHERE rank <= {k}
+"""

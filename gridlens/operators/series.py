@@ -63,3 +63,33 @@ def local_time_rows(r: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
         iso_weekday(ts, tz).alias("weekday"),
         day_type(ts, tz).alias("day_type"),
     )
+
+
+# Reference SQL (DuckDB) for the per-reading series; ``{days}`` is the period length.
+_RENEWABLE_SUM_SQL = " + ".join(f"COALESCE({c}, 0)" for c in RENEWABLE)
+_FOSSIL_SUM_SQL = " + ".join(f"COALESCE({c}, 0)" for c in FOSSIL)
+
+GENERATION_MIX_SQL = (
+    "WITH {clock} SELECT zone, datetime, "
+    + f"0 + {_RENEWABLE_SUM_SQL} AS renewable_mw, 0 + {_FOSSIL_SUM_SQL} AS fossil_mw, "
+    + "GREATEST(COALESCE(cross_border_electricity_trading, 0), 0) AS import_mw FROM period"
+)
+
+BORDER_BALANCE_SQL = (
+    "WITH {clock} SELECT zone, datetime, cross_border_electricity_trading AS balance_mw FROM period"
+)
+
+TRADE_DIRECTION_SQL = (
+    "WITH {clock} SELECT zone, datetime, abs(cross_border_electricity_trading) AS trade_mw, "
+    "CASE WHEN cross_border_electricity_trading > 0 THEN 'import' "
+    "WHEN cross_border_electricity_trading <= 0 THEN 'export' END AS direction FROM period"
+)
+
+LOCAL_TIME_ROWS_SQL = """
+SELECT zone, datetime, timezone('Europe/Rome', datetime) AS local_time,
+       CAST(hour(timezone('Europe/Rome', datetime)) AS INTEGER) AS hour,
+       CAST(isodow(timezone('Europe/Rome', datetime)) AS INTEGER) AS weekday,
+       CASE WHEN isodow(timezone('Europe/Rome', datetime)) IN (6, 7) THEN 'Weekend' ELSE 'Weekday' END
+         AS day_type
+FROM grid_readings WHERE datetime IS NOT NULL
+"""

@@ -12,7 +12,6 @@ session's ``spark.checkpoint.dir`` and return them read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridlens.functions.time import resolve_as_of
 from gridlens.operators import headlines, merge, payloads, periods, profiles, quality, series
@@ -273,13 +272,11 @@ def payload_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _decoded(spark: SparkSession, data_dir: str):
     """Valid payloads decoded into the stored columns plus any new ones."""
     stored = read_readings(spark, data_dir)
-    valid = payloads.classify_payloads(
-        payloads.landed_payloads(read_payloads(spark, data_dir))
-    ).where(F.col("valid"))
-    found = payloads.discover_columns(valid)
+    classified = payloads.classify_payloads(payloads.landed_payloads(read_payloads(spark, data_dir)))
+    found = payloads.discover_columns(classified)
     columns = measure_columns(stored.schema)
     columns += merge.added_columns(columns, found)
-    return stored, found, columns, payloads.decode_rows(valid, columns)
+    return stored, found, columns, payloads.decode_rows(classified, columns)
 
 
 def decode_payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
