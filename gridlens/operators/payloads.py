@@ -161,6 +161,7 @@ def decode_rows(
     columns: Sequence[str],
     tz: str = DEFAULT_TZ,
     carry: Sequence[str] = ("payload_id", "zone", "fetched_at", "landed_at"),
+    with_local_time: bool = True,
 ) -> DataFrame:
     """One wide row per time-axis position of each valid payload of ``classified``.
 
@@ -168,31 +169,37 @@ def decode_rows(
     its name, the last series wins when several give one name, a column
     absent from a payload is NULL, and ``null``/NaN become NULL. Empty arrays
     give no rows; a time axis without series gives all-NULL rows; rejected
-    payloads give none.
+    payloads give none. ``local_time`` (the wall time in ``tz``) is added
+    unless ``with_local_time`` is false, as a load does not store it.
 
     Validity gates the generator instead of a filter: a filter on a column
     derived from the parsed document would be pushed below the parse and
     evaluate it once per reference.
     """
+    pt = F.col("_p")["production_types"]
     step = classified.select(
         *carry,
         F.when(F.col("valid"), F.col("_p")["unix_seconds"]).alias("_ts"),
-        _named_series(classified).alias("_named"),
+        pt.alias("_pt"),
+        F.reverse(F.transform(pt, lambda s: series_column(s["name"]))).alias("_rnames"),
     )
-    named = F.col("_named")
     empty = F.array().cast("array<double>")
     arrays = [F.col("_ts")]
+    n = F.size(F.col("_pt"))
     for i, c in enumerate(columns):
-        last = F.try_element_at(F.filter(named, _named(c)), F.lit(-1))
-        arrays.append(F.coalesce(last["data"], empty).alias(f"_m{i}"))
+        # position from the end of the last series stored in ``c`` (0 when absent)
+        back = F.array_position(F.col("_rnames"), F.lit(c))
+        data = F.when(back > 0, F.element_at(F.col("_pt"), (n - back + F.lit(1)).cast("int"))["data"])
+        arrays.append(F.coalesce(data, empty).alias(f"_m{i}"))
     exploded = step.select(*carry, F.posexplode(F.arrays_zip(*arrays)).alias("pos", "_z"))
     ts = F.timestamp_seconds(F.col("_z")["_ts"])
     null = F.lit(None).cast("double")
+    wall = [local_time(ts, tz).alias("local_time")] if with_local_time else []
     return exploded.select(
         *carry,
         F.col("pos").cast("int").alias("pos"),
         ts.alias(DATETIME),
-        local_time(ts, tz).alias("local_time"),
+        *wall,
         *[F.nanvl(F.col("_z")[f"_m{i}"], null).alias(c) for i, c in enumerate(columns)],
     )
 

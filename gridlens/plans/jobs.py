@@ -17,7 +17,7 @@ from gridlens.functions.time import resolve_as_of
 from gridlens.operators import headlines, merge, payloads, periods, profiles, quality, series
 from gridlens.plans import dashboard
 from gridlens.plans.ingest import ingest
-from gridlens.plans.workspace import fresh_folder
+from gridlens.plans.workspace import fresh_folder, spread
 from gridlens.schema import measure_columns
 from gridlens.sources.readings_table import ReadingsTable, create_table
 from gridlens.sources.tables import read_payloads, read_readings, read_zones
@@ -272,7 +272,9 @@ def payload_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _decoded(spark: SparkSession, data_dir: str):
     """Valid payloads decoded into the stored columns plus any new ones."""
     stored = read_readings(spark, data_dir)
-    classified = payloads.classify_payloads(payloads.landed_payloads(read_payloads(spark, data_dir)))
+    classified = payloads.classify_payloads(
+        spread(payloads.landed_payloads(read_payloads(spark, data_dir)))
+    )
     found = payloads.discover_columns(classified)
     columns = measure_columns(stored.schema)
     columns += merge.added_columns(columns, found)
@@ -287,7 +289,7 @@ def decode_payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def newest_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest revision per zone and instant across all valid payloads."""
     _, _, columns, decoded = _decoded(spark, data_dir)
-    return payloads.newest_revisions(decoded, columns)
+    return payloads.newest_revisions(decoded.drop("local_time"), columns)
 
 
 def unrevised_rows(spark: SparkSession, data_dir: str) -> DataFrame:
