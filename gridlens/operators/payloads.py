@@ -46,8 +46,25 @@ VALIDATION_COLUMNS = ("payload_id", "zone", "fetched_at", "valid", "reason", "n_
 
 
 def landed_payloads(raw: DataFrame) -> DataFrame:
-    """Each landed file once: listings with the same ``payload_id`` are identical copies."""
-    return raw.dropDuplicates(["payload_id"])
+    """Each landed file once: listings with the same ``payload_id`` are identical copies.
+
+    Only the narrow ``(payload_id, listing)`` pairs are shuffled to find the
+    extra copies; the multi-kilobyte bodies stay where they were read and the
+    (normally few) extra listings are removed with an anti-join, which
+    adaptive execution broadcasts when the set turns out small.
+    """
+    listed = raw.withColumn("_listing", F.monotonically_increasing_id())
+    pairs = listed.select("payload_id", "_listing")
+    first = pairs.groupBy("payload_id").agg(
+        F.min("_listing").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    repeated = first.where(F.col("_n") > 1).select("payload_id", "_first")
+    extra = (
+        pairs.join(repeated, "payload_id")
+        .where(F.col("_listing") != F.col("_first"))
+        .select("_listing")
+    )
+    return listed.join(extra, "_listing", "left_anti").drop("_listing")
 
 
 def classify_payloads(raw: DataFrame) -> DataFrame:

@@ -32,6 +32,11 @@ def _from_path(path: F.Column) -> dict[str, F.Column]:
     }
 
 
+def _same_path(path: F.Column) -> F.Column:
+    """A path with its scheme prefix normalised (``file:///x`` and ``file:/x`` agree)."""
+    return F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/")
+
+
 def _modification_times(spark: SparkSession, paths: list[str]) -> list[tuple[str, int]]:
     """Modification time (epoch ms) of each path, from the Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -59,7 +64,11 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
         F.col("value").alias("body"),
     )
     listed = spark.createDataFrame([(p,) for p in files.inputFiles()], "_path STRING")
-    missing = [r["_path"] for r in listed.join(read, "_path", "left_anti").collect()]
+    seen = read.select(_same_path(F.col("_path")).alias("_key"))
+    missing = [
+        r["_path"]
+        for r in listed.join(seen, _same_path(F.col("_path")) == F.col("_key"), "left_anti").collect()
+    ]
     if missing:
         stamps = spark.createDataFrame(_modification_times(spark, missing), "_path STRING, _ms BIGINT")
         empty = stamps.select(
