@@ -67,6 +67,27 @@ def landed_payloads(raw: DataFrame) -> DataFrame:
     return listed.join(extra, "_listing", "left_anti").drop("_listing")
 
 
+def parse_payloads(raw: DataFrame) -> DataFrame:
+    """Add ``unix_seconds`` and ``production_types`` decoded from each body.
+
+    Unparsable bodies and fields of the wrong type read as NULL; use
+    :func:`classify_payloads` to learn why a payload cannot be loaded.
+    """
+    p = F.from_json(F.col("body"), PAYLOAD_SCHEMA, _JSON_OPTIONS)
+    return raw.withColumn("_doc", p).select(
+        *raw.columns,
+        F.col("_doc")["unix_seconds"].alias("unix_seconds"),
+        F.col("_doc")["production_types"].alias("production_types"),
+    )
+
+
+def epoch_to_local(df: DataFrame, column: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Add ``datetime`` (the instant of epoch seconds in ``column``) and ``local_time``
+    (its wall time in ``tz``); the instant itself is never shifted."""
+    ts = F.timestamp_seconds(F.col(column))
+    return df.withColumn(DATETIME, ts).withColumn("local_time", local_time(ts, tz))
+
+
 def classify_payloads(raw: DataFrame) -> DataFrame:
     """Parse each listing's body with the feed schema and name the first rule it breaks.
 

@@ -142,3 +142,11 @@ def test_quality_and_lag_reports(spark, raw):
     assert rej["bad_json"] == 3 and rej["missing_field"] == 4
     lag = P.feed_lag_percentiles(c).collect()[0]
     assert lag["n_payloads"] == 3  # valid with a non-empty time axis, each file once
+
+
+def test_parse_and_epoch_to_local(spark):
+    raw = spark.createDataFrame([row(1, "z", at(2), body([1704497400], {"Solar": [1.5]}))], LANDING)
+    (p,) = P.parse_payloads(raw).collect()
+    assert p["unix_seconds"] == [1704497400] and p["production_types"][0]["name"] == "Solar"
+    local = P.epoch_to_local(spark.createDataFrame([(1704497400,)], "e LONG"), "e").collect()[0]
+    assert str(local["local_time"]) == "2024-01-06 00:30:00"
