@@ -146,6 +146,20 @@ def classify_payloads(raw: DataFrame) -> DataFrame:
     )
 
 
+_NAMES_SCHEMA = "production_types ARRAY<STRUCT<name: STRING>>"
+
+
+def with_document(classified: DataFrame, names_only: bool = False) -> DataFrame:
+    """Re-attach the parsed document ``_p`` to classified rows that kept their body.
+
+    ``names_only`` parses just the series names, which is all that series
+    discovery needs. Rejected rows get no document.
+    """
+    schema = _NAMES_SCHEMA if names_only else PAYLOAD_SCHEMA
+    doc = F.from_json(F.col("body"), schema, _JSON_OPTIONS if not names_only else {})
+    return classified.withColumn("_p", F.when(F.col("valid"), doc))
+
+
 def validate_payloads(raw: DataFrame) -> DataFrame:
     """One row per distinct payload: valid or not, the reason, and the time-axis length.
 
@@ -156,12 +170,9 @@ def validate_payloads(raw: DataFrame) -> DataFrame:
 
 
 def _named_series(parsed: DataFrame) -> Column:
-    """``[{col, data}]``: each series of a valid payload with its storage column name;
+    """``[col]``: the storage column name of each series of a valid payload;
     NULL for a rejected payload."""
-    named = F.transform(
-        F.col("_p")["production_types"],
-        lambda s: F.struct(series_column(s["name"]).alias("col"), s["data"].alias("data")),
-    )
+    named = F.transform(F.col("_p")["production_types"], lambda s: series_column(s["name"]))
     return F.when(F.col("valid"), named)
 
 
@@ -175,7 +186,7 @@ def series_first_seen(classified: DataFrame) -> DataFrame:
         "fetched_at", "payload_id", F.posexplode(_named_series(classified)).alias("idx", "s")
     )
     first = F.min(F.struct("fetched_at", "payload_id", "idx"))
-    return named.groupBy(F.col("s")["col"].alias("column_name")).agg(first.alias("first_seen"))
+    return named.groupBy(F.col("s").alias("column_name")).agg(first.alias("first_seen"))
 
 
 def discover_columns(classified: DataFrame) -> list[str]:
@@ -189,11 +200,6 @@ def discover_columns(classified: DataFrame) -> list[str]:
     return [r["column_name"] for r in rows]
 
 
-def _named(column: str):
-    """Predicate selecting the series stored in ``column``."""
-    return lambda s: s["col"] == F.lit(column)
-
-
 def decode_rows(
     classified: DataFrame,
     columns: Sequence[str],

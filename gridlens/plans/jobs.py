@@ -272,13 +272,11 @@ def payload_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _decoded(spark: SparkSession, data_dir: str):
     """Valid payloads decoded into the stored columns plus any new ones."""
     stored = read_readings(spark, data_dir)
-    classified = payloads.classify_payloads(
-        spread(payloads.landed_payloads(read_payloads(spark, data_dir)))
-    )
+    classified = payloads.classify_payloads(payloads.landed_payloads(read_payloads(spark, data_dir)))
     found = payloads.discover_columns(classified)
     columns = measure_columns(stored.schema)
     columns += merge.added_columns(columns, found)
-    return stored, found, columns, payloads.decode_rows(classified, columns)
+    return stored, found, columns, payloads.decode_rows(spread(classified), columns)
 
 
 def decode_payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,8 +312,13 @@ def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load(spark: SparkSession, data_dir: str):
     root = fresh_folder(spark, "ingest")
-    create_table(spark, f"{root}/readings", read_readings(spark, data_dir))
-    return ingest(spark, read_payloads(spark, data_dir), f"{root}/readings", f"{root}/quarantine")
+    return ingest(
+        spark,
+        read_payloads(spark, data_dir),
+        f"{root}/readings",
+        f"{root}/quarantine",
+        base=read_readings(spark, data_dir),
+    )
 
 
 def ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
