@@ -124,7 +124,11 @@ def classify_payloads(raw: DataFrame) -> DataFrame:
         .otherwise(F.lit("missing")),
     )
 
-    bad_json = p.isNull() | (F.col("_top").isNotNull() & F.col("_top")[CORRUPT].isNotNull())
+    # Both fields unreadable after a reported failure: bad JSON unless a loose
+    # read finds an object (then the fields merely have the wrong type).
+    unreadable = failed & us.isNull() & pt.isNull()
+    top = F.col("_top")
+    bad_json = p.isNull() | (unreadable & (top.isNull() | top[CORRUPT].isNotNull()))
     missing = us.isNull() | pt.isNull() | F.exists(state, lambda x: x == F.lit("missing"))
     null_ts = F.exists(us, lambda t: t.isNull())
     no_name = F.exists(pt, lambda s: s["name"].isNull())

@@ -20,6 +20,9 @@ CASES = {
     "bad_json_empty": "",
     "bad_json_truncated": body(T2, {"Solar": [1, 2]})[:-7],
     "bad_json_array": "[1, 2]",
+    "bad_json_null": "null",
+    "bad_json_string": '"text"',
+    "wrong_types": '{"unix_seconds": "x", "production_types": 5}',
     "missing_unix": '{"production_types": []}',
     "missing_types": '{"unix_seconds": [1, 2]}',
     "missing_data": '{"unix_seconds": [1], "production_types": [{"name": "Solar"}]}',
@@ -34,6 +37,7 @@ CASES = {
 EXPECTED = {
     "ok": None, "ok_nan": None, "ok_empty": None, "ok_no_series": None,
     "bad_json_empty": "bad_json", "bad_json_truncated": "bad_json", "bad_json_array": "bad_json",
+    "bad_json_null": "bad_json", "bad_json_string": "bad_json", "wrong_types": "missing_field",
     "missing_unix": "missing_field", "missing_types": "missing_field",
     "missing_data": "missing_field", "data_not_array": "missing_field",
     "null_timestamp": "null_timestamp", "missing_name": "missing_name",
@@ -139,7 +143,7 @@ def test_quality_and_lag_reports(spark, raw):
     assert q["n_files"] == len(CASES) and q["n_repeats"] == 2
     assert q["n_valid"] == 4 and q["n_rejected"] == len(CASES) - 4
     rej = {r["reason"]: r["n_payloads"] for r in P.rejections_by_reason(P.validate_payloads(raw)).collect()}
-    assert rej["bad_json"] == 3 and rej["missing_field"] == 4
+    assert rej["bad_json"] == 5 and rej["missing_field"] == 5
     lag = P.feed_lag_percentiles(c).collect()[0]
     assert lag["n_payloads"] == 3  # valid with a non-empty time axis, each file once
 
