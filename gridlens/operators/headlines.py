@@ -315,3 +315,42 @@ LATEST_ROWS_SQL = (
     + ", ".join(f"{c} DESC NULLS LAST" for c in READINGS_MEASURES)
     + ") AS INTEGER) AS rank, * EXCLUDE (zone) FROM grid_readings) WHERE rank <= {n}"
 )
+
+
+def country_renewable_share(
+    r: DataFrame, zones: DataFrame, days: int, as_of: dt.datetime | str
+) -> DataFrame:
+    """Renewable share of generation per country over the period, from its zones.
+
+    Family sums are aggregated per zone first (one partial aggregate over the
+    readings), then the per-zone totals -- one row per zone -- are joined with
+    the registry and summed per country, so the join never sees raw readings.
+    Zones missing from the registry have no country and are left out.
+    """
+    p = trailing_days(r, days, as_of)
+    per_zone = p.groupBy(ZONE).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(family_sum(p, RENEWABLE)).alias("_r"),
+        F.sum(family_sum(p, FOSSIL)).alias("_f"),
+    )
+    registry = zones.select(ZONE, "country_code").dropDuplicates([ZONE])
+    agg = per_zone.join(registry, ZONE).groupBy("country_code").agg(
+        F.count(F.lit(1)).alias("n_zones"),
+        F.sum("_rows").alias("n_rows"),
+        F.sum("_r").alias("renewable_mw"),
+        F.sum("_f").alias("fossil_mw"),
+    )
+    pct = safe_ratio(F.col("renewable_mw"), F.col("renewable_mw") + F.col("fossil_mw")) * F.lit(100.0)
+    return agg.select(
+        "country_code", "n_zones", "n_rows", "renewable_mw", "fossil_mw", pct.alias("renewable_pct")
+    )
+
+
+COUNTRY_RENEWABLE_SHARE_SQL = (
+    "WITH {clock}, z AS (SELECT zone, count(*) AS n, sum(0 + " + _R_SQL + ") AS r, "
+    "sum(0 + " + _F_SQL + ") AS f FROM period GROUP BY zone) "
+    "SELECT g.country_code, count(*) AS n_zones, sum(z.n) AS n_rows, sum(z.r) AS renewable_mw, "
+    "sum(z.f) AS fossil_mw, sum(z.r) / NULLIF(sum(z.r) + sum(z.f), 0) * 100 AS renewable_pct "
+    "FROM z JOIN (SELECT DISTINCT zone, country_code FROM grid_zones) g USING (zone) "
+    "GROUP BY g.country_code"
+)

@@ -50,6 +50,7 @@ def all_sql() -> dict[str, str]:
         "cleanest_hour": _fill(headlines.CLEANEST_HOUR_SQL, d),
         "peak_solar_coverage": _fill(headlines.PEAK_SOLAR_COVERAGE_SQL, d),
         "peak_demand": _fill(headlines.PEAK_DEMAND_SQL, d),
+        "country_renewable_share": _fill(headlines.COUNTRY_RENEWABLE_SHARE_SQL, d),
         "latest_status": _fill(headlines.LATEST_STATUS_SQL),
         "status_headline": _fill(headlines.STATUS_HEADLINE_SQL),
         "latest_rows": _fill(headlines.LATEST_ROWS_SQL),

@@ -161,6 +161,12 @@ def peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return headlines.peak_demand(r, DAYS, as_of)
 
 
+def country_renewable_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renewable share of generation per country over the last 30 days."""
+    r, as_of = _period(spark, data_dir)
+    return headlines.country_renewable_share(r, read_zones(spark, data_dir), DAYS, as_of)
+
+
 def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, the newest reading's time, share, demand and balance."""
     return headlines.latest_status(read_readings(spark, data_dir))
