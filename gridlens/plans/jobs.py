@@ -19,7 +19,7 @@ from gridlens.plans import dashboard
 from gridlens.plans.ingest import ingest
 from gridlens.plans.workspace import fresh_folder, spread
 from gridlens.schema import measure_columns
-from gridlens.sources.readings_table import ReadingsTable, create_table
+from gridlens.sources.readings_table import ReadingsTable
 from gridlens.sources.tables import read_payloads, read_readings, read_zones
 from gridlens.streaming.ingest_stream import StreamPaths, read_status, start_stream_ingest
 
@@ -352,9 +352,13 @@ def _stream(spark: SparkSession, data_dir: str) -> StreamPaths:
         status=f"{root}/status",
         checkpoint=f"{root}/checkpoint",
     )
-    create_table(spark, paths.table, read_readings(spark, data_dir))
     q = start_stream_ingest(
-        spark, data_dir, paths, available_now=True, file_pattern="grid_payloads.parquet"
+        spark,
+        data_dir,
+        paths,
+        available_now=True,
+        file_pattern="grid_payloads.parquet",
+        base=read_readings(spark, data_dir),
     )
     q.awaitTermination()
     return paths
