@@ -165,7 +165,14 @@ def latest_status(r: DataFrame) -> DataFrame:
     The values come whole from one newest row, NULLs included: an older value
     never fills in. Among rows sharing the newest instant, one is taken
     deterministically (the greatest by value).
+
+    The newest instant per zone is a hash aggregate over two columns; only the
+    rows at that instant (a semi-join with one row per zone) reach the
+    struct maximum, so no sort of the whole table is needed.
     """
+    ts = r.where(F.col(DATETIME).isNotNull())
+    newest_at = ts.groupBy(ZONE).agg(F.max(DATETIME).alias(DATETIME))
+    r = ts.join(newest_at, [ZONE, DATETIME], "left_semi")
     newest = F.max(
         F.struct(
             F.col(DATETIME).alias("updated_at"),
@@ -174,7 +181,7 @@ def latest_status(r: DataFrame) -> DataFrame:
             measure_or_null(r, BALANCE).alias("balance_mw"),
         )
     )
-    agg = r.where(F.col(DATETIME).isNotNull()).groupBy(ZONE).agg(newest.alias("_n"))
+    agg = r.groupBy(ZONE).agg(newest.alias("_n"))
     return agg.select(ZONE, "_n.*")
 
 
