@@ -116,13 +116,19 @@ def classify_payloads(raw: DataFrame) -> DataFrame:
     def raw_data(i: Column) -> Column:
         return F.ltrim(F.try_element_at(loose, i + F.lit(1))["data"])
 
-    state = F.transform(
-        pt,
-        lambda s, i: F.when(s.isNull(), F.lit("missing"))
-        .when(s["data"].isNotNull(), F.lit("ok"))
-        .when(loose.isNotNull() & raw_data(i).startswith("["), F.lit("non_numeric"))
-        .otherwise(F.lit("missing")),
+    # Per series: "ok", "missing" (no data array) or "non_numeric"; projected
+    # once, as two rules read it.
+    step = step.withColumn(
+        "_state",
+        F.transform(
+            pt,
+            lambda s, i: F.when(s.isNull(), F.lit("missing"))
+            .when(s["data"].isNotNull(), F.lit("ok"))
+            .when(loose.isNotNull() & raw_data(i).startswith("["), F.lit("non_numeric"))
+            .otherwise(F.lit("missing")),
+        ),
     )
+    state = F.col("_state")
 
     # Both fields unreadable after a reported failure: bad JSON unless a loose
     # read finds an object (then the fields merely have the wrong type).
@@ -146,7 +152,7 @@ def classify_payloads(raw: DataFrame) -> DataFrame:
         step.withColumn("reason", reason)
         .withColumn("valid", F.col("reason").isNull())
         .withColumn("n_timestamps", F.when(us.isNotNull(), F.size(us)))
-        .drop("_top", "_loose")
+        .drop("_top", "_loose", "_state")
     )
 
 
