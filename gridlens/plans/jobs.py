@@ -275,10 +275,16 @@ def payload_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _decoded(spark: SparkSession, data_dir: str):
-    """Valid payloads decoded into the stored columns plus any new ones."""
+def _decoded(spark: SparkSession, data_dir: str, once: bool = False):
+    """Valid payloads decoded into the stored columns plus any new ones.
+
+    ``once`` removes repeated listings first; revisions, the columns found and
+    the unrevised rows are the same either way, since a copy of a payload
+    decodes to identical rows.
+    """
     stored = read_readings(spark, data_dir)
-    classified = payloads.classify_payloads(payloads.landed_payloads(read_payloads(spark, data_dir)))
+    raw = read_payloads(spark, data_dir)
+    classified = payloads.classify_payloads(payloads.landed_payloads(raw) if once else raw)
     found = payloads.discover_columns(classified)
     columns = measure_columns(stored.schema)
     columns += merge.added_columns(columns, found)
@@ -287,7 +293,7 @@ def _decoded(spark: SparkSession, data_dir: str):
 
 def decode_payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per timestamp position of each valid payload."""
-    return _decoded(spark, data_dir)[3]
+    return _decoded(spark, data_dir, once=True)[3]
 
 
 def newest_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,3 +159,33 @@ def test_stream_quarantine_and_status(spark, folder, landed):
         s = status[zone]
         assert _us(s["updated_at"]) == t
         assert (s["renewable_pct"], s["load_mw"], s["balance_mw"]) in candidates
+
+
+def test_decode_payload_rows(spark, folder, landed, stored):
+    columns = [c for c in stored[0] if c not in ("zone", "datetime")]
+    want = {}
+    for r in distinct(landed):
+        if r["reason"] is not None:
+            continue
+        doc = json.loads(r["body"])
+        series = {}
+        for s in doc["production_types"]:
+            series[column_name(s["name"])] = s["data"]
+        for c in series:
+            if c not in columns:
+                columns.append(c)
+        for pos, t in enumerate(doc["unix_seconds"]):
+            values = {}
+            for c, data in series.items():
+                v = data[pos]
+                values[c] = None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
+            want[(r["payload_id"], pos)] = (t * 1_000_000, values)
+    got = jobs.decode_payload_rows(spark, folder)
+    assert got.columns[:7] == ["payload_id", "zone", "fetched_at", "landed_at", "pos", "datetime", "local_time"]
+    assert got.columns[7:] == columns
+    rows = got.collect()
+    assert len(rows) == len(want)
+    for row in rows:
+        t, values = want[(row["payload_id"], row["pos"])]
+        assert _us(row["datetime"]) == t
+        assert all(row[c] == values.get(c) for c in columns)
