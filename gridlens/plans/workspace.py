@@ -2,7 +2,8 @@
 
 Jobs that must materialise a table write it under the cluster's shared
 checkpoint folder (``spark.checkpoint.dir``), in a fresh folder per run, so
-their output survives the loss of any executor. Nothing here deletes files.
+their output survives the loss of any executor. :func:`remove_own` deletes
+only stage folders a job created itself in the same run.
 """
 
 from __future__ import annotations
@@ -41,3 +42,10 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores * 2)
     return df
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a stage folder this run created (never a path from an argument)."""
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hp, True)
