@@ -30,7 +30,7 @@ from gridlens.llm.storage import stored
 from gridlens.llm.words import window_hashes
 
 #: Tasks of the last step hold two blocks of about this many n-grams.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 250_000
 _SAMPLE = 64
 
 
