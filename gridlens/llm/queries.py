@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import personal_data, quality, secrets, similarity_join, toxicity
+from gridlens.llm import (
+    decontamination,
+    line_dedup,
+    mixing,
+    personal_data,
+    quality,
+    secrets,
+    similarity_join,
+    toxicity,
+    warc,
+)
+from gridlens.plans.workspace import fresh_folder
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -61,3 +72,25 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score",
         F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"), "spans",
     )
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page written to compressed web archives and read back from them."""
+    folder = fresh_folder(spark, "archives")
+    files = warc.write_archives(_table(spark, sf_dir, "pages"), folder)
+    return warc.read_archives(files, folder).drop("payload", "url")
+
+
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document a mix of its sources by weight takes."""
+    return mixing.mix_documents(_table(spark, sf_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or with other numbers, names and units."""
+    return decontamination.find_contamination(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents without lines that repeat an earlier one up to one edit."""
+    return line_dedup.dedup_lines(_table(spark, sf_dir, "documents"))

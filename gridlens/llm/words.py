@@ -19,8 +19,10 @@ _BYTES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64
 _powers: dict[int, np.ndarray] = {}
 
 
-def encode(text: str | None) -> bytes:
-    """UTF-8 bytes of a text; null is empty and lone surrogates are kept apart."""
+def encode(text: str | bytes | None) -> bytes:
+    """UTF-8 bytes of a text; null is empty, lone surrogates are kept apart, bytes stay."""
+    if isinstance(text, bytes):
+        return text
     return text.encode("utf-8", "surrogatepass") if text else b""
 
 
@@ -61,7 +63,7 @@ def _hash_buffer(tokens: list[bytes], width: int) -> np.ndarray:
 
 
 def window_hashes(
-    texts: Iterable[str | None], width: int, lower: bool = False, short_whole: bool = False
+    texts: Iterable[str | bytes | None], width: int, lower: bool = False, short_whole: bool = False
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Per text, its number of words and the hash of every ``width``-word window in order.
 
