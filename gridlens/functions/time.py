@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.schema import DATETIME, WEEKDAY, WEEKEND
+from gridlens.schema import DATETIME, WEEKDAY, WEEKEND, ZONE
 
 
 #: Session setting that pins the report clock for every job of a session.
@@ -76,10 +76,11 @@ def resolve_as_of(
     """The report clock, resolved once per report.
 
     An explicit ``as_of`` wins, then the session setting ``gridlens.asOf``.
-    Otherwise the clock is the snapshot's horizon: the newest stored instant
-    rounded up to the next UTC midnight (a snapshot has no meaningful "now";
-    a live table read right after a load has its newest reading a couple of
-    hours before now). With no readings at all, the current time is used.
+    Otherwise the readings are taken as a snapshot, whose clock is the UTC
+    midnight after the newest instant of the median zone: single readings
+    dated ahead and stalled zones do not move it. A live table should be read
+    with the current time as ``as_of``, so that an outage of all zones shows.
+    With no readings at all, the current time is used.
     """
     if as_of is not None:
         return _as_utc(as_of)
@@ -88,7 +89,8 @@ def resolve_as_of(
         return _as_utc(conf)
     newest = None
     if readings is not None:
-        row = readings.agg(F.max(F.unix_micros(F.col(DATETIME))).alias("m")).first()
+        by_zone = readings.groupBy(ZONE).agg(F.max(F.unix_micros(F.col(DATETIME))).alias("m"))
+        row = by_zone.agg(F.percentile_approx("m", 0.5, 10_000).alias("m")).first()
         newest = row["m"] if row is not None else None
     if newest is None:
         return dt.datetime.now(dt.timezone.utc)

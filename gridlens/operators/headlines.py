@@ -166,13 +166,9 @@ def latest_status(r: DataFrame) -> DataFrame:
     never fills in. Among rows sharing the newest instant, one is taken
     deterministically (the greatest by value).
 
-    The newest instant per zone is a hash aggregate over two columns; only the
-    rows at that instant (a semi-join with one row per zone) reach the
-    struct maximum, so no sort of the whole table is needed.
+    Each task reduces its rows to one per zone before anything is shuffled.
     """
-    ts = r.where(F.col(DATETIME).isNotNull())
-    newest_at = ts.groupBy(ZONE).agg(F.max(DATETIME).alias(DATETIME))
-    r = ts.join(newest_at, [ZONE, DATETIME], "left_semi")
+    r = r.where(F.col(DATETIME).isNotNull())
     newest = F.max(
         F.struct(
             F.col(DATETIME).alias("updated_at"),

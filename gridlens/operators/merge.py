@@ -63,7 +63,7 @@ def evolve_schema(
     spark: SparkSession, stored: T.StructType, found: Sequence[str]
 ) -> DataFrame:
     """The measure columns a load adds: name, DOUBLE and 1-based place in the widened table."""
-    names = [f.name for f in stored.fields if f.name != "ts_month"]
+    names = [f.name for f in stored.fields if f.name != "ts__month"]
     new = added_columns(names, found)
     rows = [(c, "DOUBLE", len(names) + i + 1) for i, c in enumerate(new)]
     return spark.createDataFrame(rows, "column_name STRING, column_type STRING, position INT")

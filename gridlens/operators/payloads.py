@@ -31,13 +31,24 @@ REASONS = (
     "bad_json",
     "missing_field",
     "null_timestamp",
+    "timestamp_range",
     "missing_name",
     "reserved_name",
     "non_numeric",
     "length_mismatch",
 )
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false",
+}
+#: A body set between these is one element if it is one document and nothing else.
+_BEFORE, _AFTER = '{"d": [', "]}"
+_ALONE = "d ARRAY<STRUCT<deprecated: STRING>>, _corrupt_record STRING"
+#: A series whose name is not a string, and a quoted word that would be read as a number.
+_NAME_NOT_TEXT = r'"name"\s*:\s*[-0-9tf\[{]'
+_QUOTED_NUMBER = r'[\[,]\s*"[+-]?(NaN|INF|Infinity)"\s*[,\]]'
+#: Epoch seconds of the years 1 to 9999, which timestamps can hold.
+EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 _TOP_TEXT = "unix_seconds STRING, production_types STRING, _corrupt_record STRING"
 _SERIES_TEXT = "production_types ARRAY<STRUCT<name: STRING, data: STRING>>"
 
@@ -48,23 +59,9 @@ VALIDATION_COLUMNS = ("payload_id", "zone", "fetched_at", "valid", "reason", "n_
 def landed_payloads(raw: DataFrame) -> DataFrame:
     """Each landed file once: listings with the same ``payload_id`` are identical copies.
 
-    Only the narrow ``(payload_id, listing)`` pairs are shuffled to find the
-    extra copies; the multi-kilobyte bodies stay where they were read and the
-    (normally few) extra listings are removed with an anti-join, which
-    adaptive execution broadcasts when the set turns out small.
+    One shuffle by id, with copies in one file removed before it.
     """
-    listed = raw.withColumn("_listing", F.monotonically_increasing_id())
-    pairs = listed.select("payload_id", "_listing")
-    first = pairs.groupBy("payload_id").agg(
-        F.min("_listing").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    repeated = first.where(F.col("_n") > 1).select("payload_id", "_first")
-    extra = (
-        pairs.join(repeated, "payload_id")
-        .where(F.col("_listing") != F.col("_first"))
-        .select("_listing")
-    )
-    return listed.join(extra, "_listing", "left_anti").drop("_listing")
+    return raw.dropDuplicates(["payload_id"])
 
 
 def parse_payloads(raw: DataFrame) -> DataFrame:
@@ -134,17 +131,22 @@ def classify_payloads(raw: DataFrame) -> DataFrame:
     # read finds an object (then the fields merely have the wrong type).
     unreadable = failed & us.isNull() & pt.isNull()
     top = F.col("_top")
-    bad_json = p.isNull() | (unreadable & (top.isNull() | top[CORRUPT].isNotNull()))
+    alone = F.from_json(F.concat(F.lit(_BEFORE), body, F.lit(_AFTER)), _ALONE, _JSON_OPTIONS)
+    step = step.withColumn("_alone", alone[CORRUPT].isNull() & (F.size(alone["d"]) == 1))
+    bad_json = p.isNull() | ~F.coalesce("_alone", F.lit(False)) | (
+        unreadable & (top.isNull() | top[CORRUPT].isNotNull())
+    )
     missing = us.isNull() | pt.isNull() | F.exists(state, lambda x: x == F.lit("missing"))
     null_ts = F.exists(us, lambda t: t.isNull())
-    no_name = F.exists(pt, lambda s: s["name"].isNull())
+    far = F.exists(us, lambda t: ~t.between(*EPOCH_RANGE))
+    no_name = F.exists(pt, lambda s: s["name"].isNull()) | body.rlike(_NAME_NOT_TEXT)
     reserved = F.exists(pt, lambda s: series_column(s["name"]).isin(*RESERVED_NAMES))
-    non_numeric = F.exists(state, lambda x: x == F.lit("non_numeric"))
+    non_numeric = F.exists(state, lambda x: x == F.lit("non_numeric")) | body.rlike(_QUOTED_NUMBER)
     mismatch = F.exists(pt, lambda s: F.size(s["data"]) != F.size(us))
 
     reason = F.when(bad_json, F.lit("bad_json"))
     for name, cond in zip(
-        REASONS[1:], (missing, null_ts, no_name, reserved, non_numeric, mismatch), strict=True
+        REASONS[1:], (missing, null_ts, far, no_name, reserved, non_numeric, mismatch), strict=True
     ):
         reason = reason.when(cond, F.lit(name))
 
@@ -152,7 +154,7 @@ def classify_payloads(raw: DataFrame) -> DataFrame:
         step.withColumn("reason", reason)
         .withColumn("valid", F.col("reason").isNull())
         .withColumn("n_timestamps", F.when(us.isNotNull(), F.size(us)))
-        .drop("_top", "_loose", "_state")
+        .drop("_top", "_loose", "_state", "_alone")
     )
 
 
@@ -216,6 +218,7 @@ def decode_rows(
     tz: str = DEFAULT_TZ,
     carry: Sequence[str] = ("payload_id", "zone", "fetched_at", "landed_at"),
     with_local_time: bool = True,
+    prefix: str = "",
 ) -> DataFrame:
     """One wide row per time-axis position of each valid payload of ``classified``.
 
@@ -225,6 +228,7 @@ def decode_rows(
     give no rows; a time axis without series gives all-NULL rows; rejected
     payloads give none. ``local_time`` (the wall time in ``tz``) is added
     unless ``with_local_time`` is false, as a load does not store it.
+    ``prefix`` sets the measures' names apart from those of the other columns.
 
     Validity gates the generator instead of a filter: a filter on a column
     derived from the parsed document would be pushed below the parse and
@@ -254,7 +258,7 @@ def decode_rows(
         F.col("pos").cast("int").alias("pos"),
         ts.alias(DATETIME),
         *wall,
-        *[F.nanvl(F.col("_z")[f"_m{i}"], null).alias(c) for i, c in enumerate(columns)],
+        *[F.nanvl(F.col("_z")[f"_m{i}"], null).alias(prefix + c) for i, c in enumerate(columns)],
     )
 
 
@@ -262,19 +266,22 @@ def newest_revisions(
     decoded: DataFrame,
     columns: Sequence[str],
     order: Sequence[str] = ("fetched_at", "payload_id", "pos"),
+    prefix: str = "",
+    carry: Sequence[str] = ("payload_id", "fetched_at"),
 ) -> DataFrame:
     """Per ``(zone, datetime)``, the one decoded row a load writes, taken whole.
 
     The winner has the greatest ``order`` tuple (newest fetch, then payload id,
     then position); it is never merged cell by cell with other revisions.
     One partial aggregate per key: copies of a payload collapse map-side.
+    ``prefix`` is that of the decoded measures; ``carry`` names the columns of
+    the winner that are returned besides them.
     """
     best = F.max(
         F.struct(
             *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
-            F.col("payload_id").alias("_pid"),
-            F.col("fetched_at").alias("_fetched"),
-            *[F.col(f"`{c}`").alias(f"_m{i}") for i, c in enumerate(columns)],
+            *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)],
+            *[F.col(f"`{prefix}{c}`").alias(f"_m{i}") for i, c in enumerate(columns)],
         )
     )
     agg = decoded.groupBy(ZONE, DATETIME).agg(best.alias("_b"))
@@ -282,8 +289,7 @@ def newest_revisions(
     return agg.select(
         ZONE,
         DATETIME,
-        b["_pid"].alias("payload_id"),
-        b["_fetched"].alias("fetched_at"),
+        *[b[f"_c{i}"].alias(c) for i, c in enumerate(carry)],
         *[b[f"_m{i}"].alias(c) for i, c in enumerate(columns)],
     )
 

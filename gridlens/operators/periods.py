@@ -12,7 +12,7 @@ from gridlens.functions.time import local_hour, period_start
 from gridlens.schema import DATETIME, DEFAULT_TZ, SOLAR
 
 #: Storage partition column of the readings table (UTC month, ``YYYY-MM``).
-PARTITION = "ts_month"
+PARTITION = "ts__month"  # no series name gives a double underscore
 
 
 def without_partition(df: DataFrame) -> DataFrame:

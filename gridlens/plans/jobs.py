@@ -360,10 +360,9 @@ def _stream(spark: SparkSession, data_dir: str) -> StreamPaths:
     )
     q = start_stream_ingest(
         spark,
-        data_dir,
+        f"{data_dir}/grid_payload[s].parquet",  # as a pattern, one file and a folder of them read alike
         paths,
         available_now=True,
-        file_pattern="grid_payloads.parquet",
         base=read_readings(spark, data_dir),
     )
     q.awaitTermination()

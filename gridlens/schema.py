@@ -112,4 +112,4 @@ def column_name(series_name: str) -> str:
 
 def measure_columns(schema: T.StructType) -> list[str]:
     """Measure columns of a readings schema, in table order."""
-    return [f.name for f in schema.fields if f.name not in KEY_COLUMNS and f.name != "ts_month"]
+    return [f.name for f in schema.fields if f.name not in KEY_COLUMNS and f.name != "ts__month"]

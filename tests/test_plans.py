@@ -46,7 +46,7 @@ def test_stored_table_prunes_month_folders(spark, readings, tmp_path):
     _, df = readings
     table = create_table(spark, str(tmp_path / "t"), df)
     text = plan(profiles.solar_vs_load(table.read(with_partition=True), 7, AS_OF))
-    assert "PartitionFilters: [isnotnull(ts_month#" in text and "(ts_month#" in text
+    assert "PartitionFilters: [isnotnull(ts__month#" in text and "(ts__month#" in text
 
 
 def test_no_python_evaluation(spark, readings):

@@ -40,9 +40,9 @@ def classify(body: str):
         return "missing_field", n
     if any(x is None for x in us):
         return "null_timestamp", n
-    if any(s.get("name") is None for s in pt):
+    if any(not isinstance(s.get("name"), str) for s in pt):
         return "missing_name", n
-    if any(column_name(str(s["name"])) in RESERVED_NAMES for s in pt):
+    if any(column_name(s["name"]) in RESERVED_NAMES for s in pt):
         return "reserved_name", n
     if any(not (v is None or _is_number(v)) for s in pt for v in s["data"]):
         return "non_numeric", n
