@@ -78,7 +78,7 @@ class _Archive:
         dictionary = build_dictionary(sample)
         data = dictionary.as_bytes()
         self.file.write(struct.pack("<II", DICTIONARY_FRAME, len(data)) + data)
-        self.compressor = zstandard.ZstdCompressor(level=6, dict_data=dictionary)
+        self.compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary)
         self.records = 0
         for record in sample:
             self.add(record)
