@@ -54,6 +54,8 @@ def template(text: str | None) -> tuple[bytes, list[str]]:
         return b" " + _NUMBER + b" "
 
     data = _SLOT.sub(put, encode(text).translate(_STRAY))
+    if not data.isascii():  # the table below folds A-Z only
+        data = encode(data.decode("utf-8", "surrogatepass").lower())
     return data.translate(_PLAIN), values
 
 
@@ -95,8 +97,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 8, le
     """Documents of ``(doc_id, text)`` that hold items of ``(item_id, text)``.
 
     An item counts as held when at least ``least`` of its ``width``-word
-    template windows, and no fewer than two unless it has one, stand in the
-    document in the item's order and its placeholders are consistent there.
+    template windows stand in the document in the item's order and its
+    placeholders are consistent there.
     Returns ``doc_id``, ``item_id``, ``coverage`` (share of the item's
     windows) and ``reworded``, true when a number, name or unit differs.
 

@@ -18,6 +18,7 @@ def test_template_types_its_placeholders():
     data, values = template("IT took Bob 3.5 kg, or 20% (of all)")
     assert data.split() == [b"it", b"took", b"\x03", b"\x01", b"\x02", b"or", b"\x01", b"\x02", b"of", b"all"]
     assert values == ["Bob", "3.5", "kg", "20", "%"]
+    assert template("LA ÉCOLE, ÑOS")[0].split() == template("la école ños")[0].split()
     assert template(None) == (b"", [])
 
 
