@@ -8,7 +8,7 @@ hand-built payloads and exact round trips instead.
 
 from __future__ import annotations
 
-from gridlens.operators import headlines, periods, profiles, quality, series
+from gridlens.operators import feed_history, headlines, periods, profiles, quality, series
 from gridlens.plans import dashboard, jobs
 from gridlens.schema import PERIODS
 
@@ -57,6 +57,7 @@ def all_sql() -> dict[str, str]:
         "describe_readings": _fill(headlines.DESCRIBE_READINGS_SQL),
         "duplicate_keys": _fill(quality.DUPLICATE_KEYS_SQL),
         "reading_gaps": _fill(quality.READING_GAPS_SQL),
+        "backfill_plan": _fill(feed_history.BACKFILL_PLAN_SQL, d),
         "null_rates": _fill(quality.NULL_RATES_SQL),
         "zone_staleness": _fill(quality.ZONE_STALENESS_SQL),
         "quality_summary": _fill(quality.QUALITY_SUMMARY_SQL),

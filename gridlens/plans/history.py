@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.measures import family_sum
 from gridlens.functions.time import local_time
 from gridlens.operators import merge, payloads
+from gridlens.operators.feed_history import is_backfill
 from gridlens.operators.periods import timestamped_rows
 from gridlens.schema import BALANCE, DATETIME, DEFAULT_TZ, FOSSIL, LOAD, RENEWABLE, ZONE, measure_columns
 from gridlens.sources.tables import read_payloads, read_readings
@@ -15,13 +16,6 @@ from gridlens.sources.tables import read_payloads, read_readings
 _HOUR = 3600
 
 
-def is_backfill(classified: DataFrame) -> DataFrame:
-    """Add ``backfill``: two or more distinct instants, all on full UTC hours."""
-    instants = F.array_distinct(F.col("_p")["unix_seconds"])
-    hourly = (F.size(instants) >= 2) & F.forall(instants, lambda t: t % _HOUR == 0)
-    return classified.withColumn("backfill", F.coalesce(F.col("valid") & hourly, F.lit(False)))
-
-
 def _hour(column: str) -> F.Column:
     return F.timestamp_seconds(F.floor(F.unix_micros(column) / (_HOUR * 1_000_000)) * _HOUR)
 

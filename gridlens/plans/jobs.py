@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.functions.time import resolve_as_of
-from gridlens.operators import headlines, merge, payloads, periods, profiles, quality, series
+from gridlens.operators import feed_history, headlines, merge, payloads, periods, profiles, quality, series
 from gridlens.plans import dashboard
 from gridlens.plans.ingest import ingest
 from gridlens.plans.workspace import fresh_folder, spread
@@ -236,6 +236,12 @@ def zone_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.zone_staleness(read_zones(spark, data_dir), r, as_of)
 
 
+def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date ranges of incomplete history per active zone, to be requested from the feed."""
+    r, as_of = _period(spark, data_dir)
+    return feed_history.backfill_plan(read_zones(spark, data_dir), r, as_of)
+
+
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One quality line per zone of the readings."""
     return quality.quality_summary(read_readings(spark, data_dir))
@@ -275,6 +281,18 @@ def payload_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each active zone had no usable response for over two polling intervals, and why."""
+    _, as_of = _period(spark, data_dir)
+    validation = payloads.validate_payloads(read_payloads(spark, data_dir))
+    return feed_history.poll_outages(read_zones(spark, data_dir), validation, as_of)
+
+
+def revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone and series, how much and how late the feed revises published values."""
+    return feed_history.revision_drift(read_payloads(spark, data_dir))
+
+
 def _decoded(spark: SparkSession, data_dir: str, once: bool = False):
     """Valid payloads decoded into the stored columns plus any new ones.
 
