@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
 
 def _lse(x: np.ndarray, axis: int) -> np.ndarray:
-    top = x.max(axis=axis, keepdims=True)
-    return (top + np.log(np.exp(x - top).sum(axis=axis, keepdims=True))).squeeze(axis)
+    parts = [x.take(k, axis) for k in range(x.shape[axis])]  # few labels: whole arrays are added faster than short rows
+    top = reduce(np.maximum, parts)
+    return top + np.log(sum(np.exp(p - top) for p in parts))
 
 
 def _padded(chains: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +114,7 @@ def fit(
     target = np.eye(n_labels)[gold[held]]
     state = [(np.zeros_like(p), np.zeros_like(p)) for p in (weights, steps)]
     for step in range(1, passes + 1):
-        scores[held] = weights[ids].sum(1)
+        scores[held] = sum(weights[ids[:, k]] for k in range(width))
         log_p, fwd, bwd, total = _forward_backward(scores, n, steps)
         miss = target - np.exp(log_p[held])
         grad_w = np.zeros_like(weights)

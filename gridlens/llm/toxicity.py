@@ -55,18 +55,32 @@ def toxic_words(texts: list[str], toxic: list[int]) -> set[str]:
     return {w for w in held[1] if w in found or w[:6] + "*" in found and w[-1] != "*"}
 
 
+class _SpelledLike(dict):
+    """Whether a word shares a part of its spelling with ``parts``; common words are judged once."""
+
+    def __init__(self, parts: set[str], most: int = 200_000):
+        super().__init__()
+        self.parts, self.most = parts, most
+
+    def __missing__(self, word: str) -> bool:
+        if len(self) >= self.most:
+            self.clear()
+        self[word] = answer = len(word) > 2 and not self.parts.isdisjoint(_spelling(word))
+        return answer
+
+
 class Tagger:
     """A fitted field with the logistic curve from a document's evidence to its score."""
 
     def __init__(self, texts: list[str], toxic: list[int]):
         known = {w for w in toxic_words(texts, toxic) if w[-1] != "*"}
-        parts = {f for w in known for f in _spelling(w)}
+        like = _SpelledLike({f for w in known for f in _spelling(w)})
         chains, labels = [], []
         for text, t in zip(texts, toxic, strict=True):
             words = _WORD.findall(text.lower())
             # Stretches around toxic words, words spelled like them, and one any text has.
             spots = [i for i, w in enumerate(words) if w in known] if t else []
-            alike = [i for i, w in enumerate(words) if w not in known and not parts.isdisjoint(_spelling(w))]
+            alike = [i for i, w in enumerate(words) if like[w] and w not in known]
             for i in spots[:6] + alike[:3] + [7 * len(words) // 11] * bool(words):
                 lo, hi = max(0, i - _CONTEXT), min(len(words), i + _CONTEXT + 1)
                 inside = [bool(t) and w in known for w in words[lo:hi]]
@@ -74,7 +88,9 @@ class Tagger:
                 labels.append([0 if not x else 2 if j and inside[j - 1] else 1 for j, x in enumerate(inside)])
         self.field: LinearChain = fit(chains, labels, 3) if known else LinearChain({}, np.zeros((3, 3)))
         #: Parts of spelling that speak for toxic; a word without any is outside.
-        self.hints = {f for f, w in self.field.weights.items() if f[0] in "w56e" and max(w[1], w[2]) > w[0] + 0.5}
+        self.hinted = _SpelledLike({
+            f for f, w in self.field.weights.items() if f[0] in "w56e" and max(w[1], w[2]) > w[0] + 0.5
+        })
         self.slope, self.offset = 1.0, 0.0
         self._calibrate(np.array([self.evidence(t)[0] for t in texts] or [0.0]), np.array(toxic or [0], float))
 
@@ -97,18 +113,15 @@ class Tagger:
 
     def evidence(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
         """The log-odds that any token is toxic, and the spans with their probability."""
-        if not text or not self.hints:
+        if not text or not self.hinted.parts:
             return -8.0, []
         words = _WORD.findall(text.lower())
-        hints, spans, runs = self.hints, [], []
-        for i, w in enumerate(words):
-            if len(w) > 2 and (
-                "5" + w[:5] in hints or "e" + w[-5:] in hints or "6" + w[:6] in hints or "w" + w in hints
-            ):
-                if runs and runs[-1][-1] == i - 1:
-                    runs[-1].append(i)
-                else:
-                    runs.append([i])
+        hinted, spans, runs = self.hinted, [], []
+        for i in [i for i, w in enumerate(words) if hinted[w]]:
+            if runs and runs[-1][-1] == i - 1:
+                runs[-1].append(i)
+            else:
+                runs.append([i])
         if not runs:
             return -8.0, []
         chains = [np.array([self.field.emission(self._features(words, i)) for i in run]) for run in runs]
