@@ -1,53 +1,77 @@
 """Remove lines that repeat an earlier line up to a few edits, with SQL functions alone.
 
-Lines are cut into one segment more than the edits allowed, so two similar
-lines share a segment in full. Segments are indexed by line length and number;
-a line looks for those of every length up to ``edits`` below its own, at the
-few starts a shared segment can have. Lines that share one are compared by
-banded edit distance, which stops as soon as the bound is passed.
+Equal lines meet by their hash. Longer ones may also differ, the more the longer
+they are. They are cut into one segment more than the edits allowed, so of two
+similar lines one holds a segment of the other in full, moved by no more places
+than there are segments before it, or after it where it is counted from the end.
+Lines that share one are compared by banded edit distance.
 """
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm.storage import stored
 
+#: Edits allowed from a length on: a word may change in a long line.
+EDITS_BY_LENGTH = ((40, 2), (80, 4), (120, 6), (200, 10))
+
+
+def _bands(edits: int | None, min_chars: int) -> list[tuple[int, int | None, int]]:
+    """First length, length after the last (None for no end) and allowed edits of each band."""
+    steps = EDITS_BY_LENGTH if edits is None else ((edits + 1, edits),)
+    ends = [*[start for start, _ in steps[1:]], None]
+    return [
+        (max(min_chars, start), end, allowed)
+        for (start, allowed), end in zip(steps, ends, strict=True) if end is None or end > min_chars
+    ]
+
 
-def _segment(length: Column, number: int, count: int) -> tuple[Column, Column]:
-    """Start (from 0) and size of segment ``number`` (from 0) of a line cut evenly into ``count``."""
-    size, longer = F.floor(length / count), length % count
-    first_long = F.lit(count) - longer
-    return number * size + F.greatest(F.lit(0), number - first_long), size + (number >= first_long).cast("int")
-
-
-def _keys(line: Column, length: Column, edits: int) -> Column:
-    """Hashes of the substrings under which similar lines meet, and whether each is a segment of the line."""
-    found = []
-    for less in range(edits + 1):
-        for i in range(edits + 1):
-            start, size = _segment(length - less, i, edits + 1)
-            low, high = max(-i, less - (edits - i)), min(i, less + (edits - i))
-            for shift in range(low, high + 1):
-                part = F.substring(line, (start + shift + 1).cast("int"), size.cast("int"))
-                own = F.lit(less == 0 and shift == 0)
-                found.append(F.struct(F.xxhash64(length - less, F.lit(i), part).alias("key"), own.alias("own")))
+def _places(start: int, edits: int) -> Column:
+    """Where the substrings stand under which similar lines of a band meet, and whether each is indexed.
+
+    Places from the second half of the segments are negative: they count from the
+    line's end. A segment is indexed at its first ``step`` places and looked for at
+    every ``step``-th, which together reach all places to which it can have moved.
+    """
+    size, found = start // (edits + 1), []
+    for i in range(edits + 1):
+        reach = min(i, edits - i)
+        step = min(isqrt(2 * reach + 1), 1 + size // 4)
+        sought = {move + -move % step for move in range(-reach, reach + 1)}
+        at = i * size if 2 * i <= edits else (i - edits - 1) * size
+        for shift in sorted(sought | set(range(step))):
+            values = {"band": start, "part": i, "from_end": 2 * i > edits, "at": at + shift, "size": size - step + 1, "own": 0 <= shift < step}
+            found.append(F.struct(*[F.lit(v).alias(k) for k, v in values.items()]))
     return F.array(*found)
 
 
-def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 40) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int | None = None, min_chars: int = 40) -> DataFrame:
     """``(doc_id, version, line_no)`` of every line to remove; see :func:`dedup_lines`."""
+    bands = _bands(edits, min_chars)
     lines = docs.select(
         "doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")
-    ).where(F.length("line") >= max(min_chars, edits + 1))
+    ).where(F.length("line") >= bands[0][0])
     lines = lines.withColumn("line_id", F.xxhash64("line", F.length("line")))
     places = stored(lines.select("doc_id", "version", "line_no", "line_id"), "line-places")
     place = F.struct("doc_id", "version", "line_no")
     firsts = stored(places.groupBy("line_id").agg(F.min(place).alias("first")), "line-firsts")
 
-    keyed = lines.select("line_id", F.explode(_keys(F.col("line"), F.length("line"), edits)).alias("k"))
-    keyed = keyed.select("line_id", "k.*")
+    # A line also looks for those of the band below that it exceeds by no more than their edits.
+    length = F.length("line")
+    keyed = lines.where(length >= bands[0][0]).withColumn("length", length)
+    places_by_band = [
+        F.when((F.col("length") >= start) & (F.lit(True) if end is None else F.col("length") < end + allowed), _places(start, allowed))
+        for start, end, allowed in bands
+    ]
+    keyed = keyed.select("line_id", "line", "length", F.explode(F.flatten(F.array_compact(F.array(*places_by_band)))).alias("p"))
+    at = F.col("p.at") + F.when(F.col("p.from_end"), F.col("length")).otherwise(0)
+    keyed = keyed.select(
+        "line_id", F.xxhash64("p.band", "p.part", F.substring(F.col("line"), at + 1, F.col("p.size"))).alias("key"), "p.own"
+    )
     shared = keyed.groupBy("key").agg(
         F.min("line_id").alias("a"), F.max("line_id").alias("b"), F.max("own").alias("own")
     )
@@ -61,27 +85,33 @@ def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 40) -> Data
     texts = docs.withColumn("version", F.xxhash64("text")).join(spots, ["doc_id", "version"]).select(
         F.split("text", "\n", -1).alias("lines"), F.explode("spots").alias("s")
     ).select(F.col("s.line_id").alias("line_id"), F.get("lines", F.col("s.line_no")).alias("line"))
-    near = stored(met.join(texts, "line_id"), "line-texts")
+    near = stored(met.join(texts, "line_id").withColumn("length", F.length("line")), "line-texts")
     x, y = near.alias("x"), near.alias("y")
+    shorter, allowed = F.least("x.length", "y.length"), F.lit(bands[0][2])
+    for start, _, more in bands[1:]:
+        allowed = F.when(shorter >= start, more).otherwise(allowed)
     later = x.join(
         y,
         (F.col("x.key") == F.col("y.key"))
         & (F.col("x.first") > F.col("y.first"))
         & (F.col("x.own") | F.col("y.own"))
-        & (F.levenshtein(F.col("x.line"), F.col("y.line"), edits) >= 0),
+        & (F.abs(F.col("x.length") - F.col("y.length")) <= allowed)
+        & (F.call_function("levenshtein", F.col("x.line"), F.col("y.line"), allowed) >= 0),
         "left_semi",
     ).select("line_id").distinct()
     alone = firsts.join(later, "line_id", "left_anti").select(F.col("first.*"))
     return places.drop("line_id").join(alone, ["doc_id", "version", "line_no"], "left_anti")
 
 
-def dedup_lines(docs: DataFrame, edits: int = 1, min_chars: int = 40) -> DataFrame:
+def dedup_lines(docs: DataFrame, edits: int | None = None, min_chars: int = 40) -> DataFrame:
     """``docs`` with later copies of lines taken out of ``text``.
 
     A line goes when an earlier one, by ``doc_id`` and place, equals it or is
-    ``edits`` insertions, deletions or replacements away. Lines of fewer than
-    ``min_chars`` characters stay. All other columns are kept as they are, and
-    ``removed_lines`` is added (replacing a column of that name).
+    ``edits`` insertions, deletions or replacements away; by default, as many as
+    ``EDITS_BY_LENGTH`` has for the shorter of the two. Lines of fewer than
+    ``min_chars`` characters stay. All other
+    columns are kept as they are, and ``removed_lines`` is added (replacing a
+    column of that name).
 
     Null and empty texts stay. Rows equal in ``doc_id`` and ``text`` count as
     one document, so each keeps its lines. An empty table gives an empty one.

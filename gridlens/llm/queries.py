@@ -92,5 +92,5 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents without lines that repeat an earlier one up to one edit."""
+    """All documents without lines that repeat an earlier one up to a few edits."""
     return line_dedup.dedup_lines(_table(spark, sf_dir, "documents"))
