@@ -54,7 +54,7 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, min_chars: int = 4
     bands = _bands(edits, min_chars)
     lines = docs.select(
         "doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")
-    ).where(F.length("line") >= bands[0][0])
+    ).where(F.col("line").rlike(r"\S"))
     lines = lines.withColumn("line_id", F.xxhash64("line", F.length("line")))
     places = stored(lines.select("doc_id", "version", "line_no", "line_id"), "line-places")
     place = F.struct("doc_id", "version", "line_no")
@@ -109,7 +109,7 @@ def dedup_lines(docs: DataFrame, edits: int | None = None, min_chars: int = 40)
     A line goes when an earlier one, by ``doc_id`` and place, equals it or is
     ``edits`` insertions, deletions or replacements away; by default, as many as
     ``EDITS_BY_LENGTH`` has for the shorter of the two. Lines of fewer than
-    ``min_chars`` characters stay. All other
+    ``min_chars`` characters go only when equal, and blank ones stay. All other
     columns are kept as they are, and ``removed_lines`` is added (replacing a
     column of that name).
 
