@@ -81,6 +81,8 @@ def _features(text: str, start: int, end: int, of_file: tuple[str, ...], told: b
     counts = Counter(token)
     entropy = -sum(n / len(token) * math.log2(n / len(token)) for n in counts.values())
     digits = sum(c.isdigit() for c in token) / len(token)
+    # Digits and letters change place often where chance made them, and seldom in names.
+    changes = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:], strict=False)) / len(token)
     before = text[max(0, start - 24) : start]
     words = _WORD.findall(before)
     telling = "told" if told and _TELLING.search(before) else "untold"
@@ -88,6 +90,7 @@ def _features(text: str, start: int, end: int, of_file: tuple[str, ...], told: b
         "bias", *of_file, telling,
         f"entropy:{min(5, int(2 * entropy) / 2)}",
         f"digits:{min(4, int(5 * digits))}",
+        f"changes:{min(4, int(10 * changes))}",
         f"length:{min(5, int(math.log2(len(token))))}",
         "hex" if set(token) <= set("0123456789abcdef") else "mixed" if token != token.lower() else "lower",
         "sign:" + (before.rstrip(" ")[-1:] or "none"),
@@ -96,12 +99,6 @@ def _features(text: str, start: int, end: int, of_file: tuple[str, ...], told: b
     )
 
 
-def _looks_random(token: str) -> bool:
-    """Digits and letters change place often, as chance makes them and names do not."""
-    changes = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:], strict=False))
-    return 4 * changes >= len(token)
-
-
 def fit_tagger(texts: list[str]) -> LinearChain:
     """Learn from the tokens that the patterns cover, against all other tokens of the texts."""
     chains, labels = [], []
@@ -137,7 +134,7 @@ def find_secrets(text: str | None, tagger: LinearChain | None = None) -> list[Sp
             scores = np.array([tagger.emission(_features(text, a, b, of_file)) for a, b in chain])
             for (a, b), tag in zip(chain, tagger.decode([scores])[0], strict=True):
                 free = not any(s.start < b and a < s.end for s in found if s.kind != "tagged")
-                if tag and free and _looks_random(text[a:b]):
+                if tag and free:
                     if tag == 2 and found and found[-1].kind == "tagged" and a - found[-1].end < 5:
                         found[-1] = found[-1]._replace(end=b)
                     else:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -80,6 +81,18 @@ def test_tagger_finds_secrets_without_a_pattern():
     assert secrets.find_secrets("plain words about chapter-0012-section only", tagger) == []
 
 
+def test_tagger_finds_random_tokens_of_usual_formats():
+    """Keys drawn at random from all letters and digits, made up for the test, and names that are none."""
+    rng = random.Random(5)
+    token = lambda n: "".join(rng.choice(string.ascii_letters + string.digits) for _ in range(n))
+    tagger = secrets.fit_tagger([f'the words token = "{token(32)}" of a text' for _ in range(100)])
+    for start, n in (("", 40), ("ghp_", 36), ("AIza", 35), ("sk_live_", 24)):
+        texts = [f"Bearer {start}{token(n)} is used" for _ in range(200)]
+        assert sum(bool(secrets.find_secrets(t, tagger)) for t in texts) >= 190
+    for name in ("chapter-0012-section", "annual_report_2024_final", "release-candidate-17"):
+        assert secrets.find_secrets(f"see {name} for more", tagger) == []
+
+
 def test_scans_keep_every_row(spark):
     texts = [None, "", "a@b.cd", "a@b.cd", "token = abcdef12"]
     found = personal_data.scan_personal_data(frame(spark, texts)).orderBy("doc_id").collect()
