@@ -37,6 +37,8 @@ _PLAIN = bytes(
 _STRAY = bytes.maketrans(_NUMBER + _UNIT + _NAME, b"   ")
 #: Bits of the filter by which tasks pass over windows that no item holds.
 FILTER_BITS = 1 << 22
+#: Windows count together whose distance from their place in the item differs by up to half of this many words.
+DRIFT = 8
 
 
 def template(text: str | None) -> tuple[bytes, list[str]]:
@@ -93,12 +95,13 @@ def _found(table: DataFrame, key: str, width: int, bits: np.ndarray | None) -> D
     return table.select(key, "text").mapInPandas(run, f"{key} long, at long, window long, slots array<string>")
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 8, least: float = 0.5) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: float = 0.5) -> DataFrame:
     """Documents of ``(doc_id, text)`` that hold items of ``(item_id, text)``.
 
     An item counts as held when at least ``least`` of its ``width``-word
-    template windows stand in the document in the item's order and its
-    placeholders are consistent there.
+    template windows stand in the document about where the item has them, give
+    or take a few inserted or dropped words, and its placeholders are consistent
+    there.
     Returns ``doc_id``, ``item_id``, ``coverage`` (share of the item's
     windows) and ``reworded``, true when a number, name or unit differs.
 
@@ -114,7 +117,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 8, le
     bits[[r[0] for r in spots.collect()]] = True  # never more than the filter has bits
     sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("n"))
     hits = _found(docs, "doc_id", width, bits).alias("d").join(items.alias("i"), "window")
-    aligned = hits.groupBy("doc_id", "item_id", (F.col("d.at") - F.col("i.at")).alias("offset")).agg(
+    # Inserted and dropped words move what follows: offsets count alone and with their neighbours.
+    offset = F.col("d.at") - F.col("i.at")
+    near = [F.struct(F.lit(kind).alias("kind"), F.floor((offset + more) / size).alias("at")) for kind, more, size in ((0, 0, 1), (1, 0, DRIFT), (2, DRIFT // 2, DRIFT))]
+    aligned = hits.withColumn("near", F.explode(F.array(*near))).groupBy("doc_id", "item_id", "near").agg(
         F.count_distinct("i.at").alias("held"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("i.slots").alias("a"), F.col("d.slots").alias("b"))))).alias("pairs"),
     )
@@ -127,7 +133,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 8, le
     ).where((F.col("coverage") >= least))
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, least: float = 0.5) -> DataFrame:
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: float = 0.5) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
     held = find_contamination(docs, benchmark, width, least).select("doc_id").distinct()
     return docs.join(held, "doc_id", "left_anti").select(*docs.columns)

@@ -40,3 +40,16 @@ def test_finds_copies_and_rewordings(spark):
     assert sorted(r["doc_id"] for r in remove_contaminated(table, items).collect()) == [0, 3, 5, 6, 7, 8]
     assert find_contamination(table.limit(0), items).count() == 0
     assert find_contamination(table, items.limit(0)).count() == 0
+
+
+def found(spark, item, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    return sorted(r["doc_id"] for r in find_contamination(docs, items).collect())
+
+
+def test_finds_lightly_edited_copies(spark):
+    item = "the old baker sold seven loaves and then gave every child in the street one warm roll for free"
+    words = item.split()
+    texts = [" ".join([*words[:9], *new, *words[9 + cut :]]) for new, cut in ((["each"], 1), (["nearly"], 0), ([], 1))]
+    assert found(spark, item, [*texts, " ".join(reversed(words))]) == [0, 1, 2]
