@@ -39,6 +39,8 @@ _STRAY = bytes.maketrans(_NUMBER + _UNIT + _NAME, b"   ")
 FILTER_BITS = 1 << 22
 #: Windows count together whose distance from their place in the item differs by up to half of this many words.
 DRIFT = 8
+#: Items of fewer template words are searched as a whole and with their own values.
+SHORT = 8
 
 
 def template(text: str | None) -> tuple[bytes, list[str]]:
@@ -75,8 +77,13 @@ def _slots(data: bytes, values: list[str], at: np.ndarray, width: int) -> list[l
     return [values[upto[i] : upto[i + width]] for i in at]
 
 
-def _found(table: DataFrame, key: str, width: int, bits: np.ndarray | None) -> DataFrame:
-    """``(key, at, window, slots)``: the windows of each text, only those in the filter if there is one."""
+def _found(table: DataFrame, key: str, width: int, bits: np.ndarray | None, whole: bool = False) -> DataFrame:
+    """``(key, at, window, slots)``: the windows of each text, only those in the filter if there is one.
+
+    With ``whole``, windows stand for texts of just ``width`` words. Where a
+    window is that or has placeholders in most places, its words say little, so
+    its hash covers the values too.
+    """
     shared = table.sparkSession.sparkContext.broadcast(bits) if bits is not None else None
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,6 +91,8 @@ def _found(table: DataFrame, key: str, width: int, bits: np.ndarray | None) -> D
             keys, places, windows, slots = [], [], [], []
             for k, (values, data, hashes) in zip(pdf[key], _windows(list(pdf["text"]), width), strict=True):
                 at = np.arange(len(hashes)) if shared is None else np.flatnonzero(shared.value[hashes % np.uint64(FILTER_BITS)])
+                if whole and bits is None and len(hashes) != 1:
+                    continue
                 if len(at):
                     keys += [k] * len(at)
                     places.append(at)
@@ -92,7 +101,34 @@ def _found(table: DataFrame, key: str, width: int, bits: np.ndarray | None) -> D
             if keys:
                 yield pd.DataFrame({key: keys, "at": np.concatenate(places), "window": np.concatenate(windows), "slots": slots})
 
-    return table.select(key, "text").mapInPandas(run, f"{key} long, at long, window long, slots array<string>")
+    found = table.select(key, "text").mapInPandas(run, f"{key} long, at long, window long, slots array<string>")
+    strict = F.lit(whole) | (2 * F.size("slots") > width)
+    return found.withColumn("strict", strict).withColumn(
+        "window", F.when(strict, F.xxhash64("window", F.lit(width), "slots")).otherwise(F.col("window"))
+    )
+
+
+def _filter(items: DataFrame, width: int) -> np.ndarray:
+    """Marks the hashes of all windows of the items' texts."""
+    bits = np.zeros(FILTER_BITS, bool)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            spots = [h % np.uint64(FILTER_BITS) for _, _, h in _windows(list(pdf["text"]), width)]
+            yield pd.DataFrame({"spot": np.concatenate(spots).astype(np.int64)})
+
+    bits[[r[0] for r in items.select("text").mapInPandas(run, "spot long").distinct().collect()]] = True  # never more than the filter has bits
+    return bits
+
+
+def _lengths(items: DataFrame) -> DataFrame:
+    """``items`` with ``n_words``, the words of their templates."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pdf.assign(n_words=[len(template(t)[0].split()) for t in pdf["text"]])
+
+    return items.mapInPandas(run, "item_id long, text string, n_words long")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: float = 0.5) -> DataFrame:
@@ -105,32 +141,36 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 5, le
     Returns ``doc_id``, ``item_id``, ``coverage`` (share of the item's
     windows) and ``reworded``, true when a number, name or unit differs.
 
-    Items with fewer words cannot be told from ordinary phrases and are not
-    searched. Null texts hold nothing; repeated rows change nothing.
+    Items of fewer than ``SHORT`` words cannot be told from ordinary phrases once
+    their values change: they are found word for word only. Null texts hold nothing; repeated rows change nothing.
     """
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
-    items = stored(_found(items, "item_id", width, None), "benchmark-windows")
-    # Placeholders alone say little: a window needs words for at least half of its places.
-    items = items.where(2 * F.size("slots") <= width)
-    bits = np.zeros(FILTER_BITS, bool)
-    spots = items.select(((F.col("window") % FILTER_BITS) + FILTER_BITS) % FILTER_BITS).distinct()
-    bits[[r[0] for r in spots.collect()]] = True  # never more than the filter has bits
-    sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("n"))
-    hits = _found(docs, "doc_id", width, bits).alias("d").join(items.alias("i"), "window")
+    items = stored(_lengths(items), "benchmark-items")
+    short = [r[0] for r in items.where(F.col("n_words").between(1, SHORT - 1)).select("n_words").distinct().collect()]
+    searches = [(items.where(F.col("n_words") >= max(SHORT, width)), width, False)]
+    searches += [(items.where(F.col("n_words") == n), n, True) for n in sorted(short)]
+    windows, hits = None, None
+    for some, size, whole in searches:
+        own = stored(_found(some, "item_id", size, None, whole), "benchmark-windows")
+        met = _found(docs, "doc_id", size, _filter(some, size), whole).drop("strict").alias("d").join(own.alias("i"), "window")
+        met = met.select("doc_id", "item_id", "strict", F.col("d.at").alias("d_at"), F.col("i.at").alias("i_at"), F.col("d.slots").alias("d_slots"), F.col("i.slots").alias("i_slots"))
+        windows, hits = (own, met) if windows is None else (windows.union(own), hits.union(met))
+    # A copy with other values cannot hold the strict windows, so the others also count by themselves.
+    loose = lambda at: F.count_distinct(F.when(~F.col("strict"), F.col(at)))
+    sizes = windows.groupBy("item_id").agg(F.count_distinct("at").alias("n"), loose("at").alias("n_loose"))
     # Inserted and dropped words move what follows: offsets count alone and with their neighbours.
-    offset = F.col("d.at") - F.col("i.at")
+    offset = F.col("d_at") - F.col("i_at")
     near = [F.struct(F.lit(kind).alias("kind"), F.floor((offset + more) / size).alias("at")) for kind, more, size in ((0, 0, 1), (1, 0, DRIFT), (2, DRIFT // 2, DRIFT))]
     aligned = hits.withColumn("near", F.explode(F.array(*near))).groupBy("doc_id", "item_id", "near").agg(
-        F.count_distinct("i.at").alias("held"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("i.slots").alias("a"), F.col("d.slots").alias("b"))))).alias("pairs"),
+        F.count_distinct("i_at").alias("held"), loose("i_at").alias("held_loose"),
+        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("i_slots").alias("a"), F.col("d_slots").alias("b"))))).alias("pairs"),
     )
     consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["a"])))
-    best = aligned.where(consistent).groupBy("doc_id", "item_id").agg(
-        F.max(F.struct("held", ~F.forall("pairs", lambda p: p["a"] == p["b"]))).alias("best")
+    share = F.greatest(F.col("held") / F.col("n"), F.when(F.col("n_loose") > 0, F.col("held_loose") / F.col("n_loose")))
+    best = aligned.where(consistent).join(sizes, "item_id").groupBy("doc_id", "item_id").agg(
+        F.max(F.struct(share.alias("coverage"), (~F.forall("pairs", lambda p: p["a"] == p["b"])).alias("reworded"))).alias("best")
     )
-    return best.join(sizes, "item_id").select(
-        "doc_id", "item_id", (F.col("best.held") / F.col("n")).alias("coverage"), F.col("best.col2").alias("reworded")
-    ).where((F.col("coverage") >= least))
+    return best.select("doc_id", "item_id", "best.*").where(F.col("coverage") >= least)
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: float = 0.5) -> DataFrame:

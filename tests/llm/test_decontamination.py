@@ -53,3 +53,9 @@ def test_finds_lightly_edited_copies(spark):
     words = item.split()
     texts = [" ".join([*words[:9], *new, *words[9 + cut :]]) for new, cut in ((["each"], 1), (["nearly"], 0), ([], 1))]
     assert found(spark, item, [*texts, " ".join(reversed(words))]) == [0, 1, 2]
+
+
+def test_finds_short_and_number_heavy_items(spark):
+    assert found(spark, "What is 45% of 380?", ["Then: what is 45% of 380? Say it.", "what is 30% of 380?"]) == [0]
+    row = "What comes next: 2, 4, 8, 16, 32, 64, 128, 256, 512?"
+    assert found(spark, row, ["So. " + row, "7 " * 50, "1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11"]) == [0]
