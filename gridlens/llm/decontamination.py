@@ -145,7 +145,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 5, le
     their values change: they are found word for word only. Null texts hold nothing; repeated rows change nothing.
     """
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
-    items = stored(_lengths(items), "benchmark-items")
+    # Names are plain words in a lower-cased or upper-cased copy, so items are searched in these forms too.
+    forms = items.withColumn("text", F.explode(F.array_distinct(F.array("text", F.lower("text"), F.upper("text")))))
+    forms = stored(forms.withColumn("form", F.xxhash64("item_id", "text")), "benchmark-forms")
+    items = stored(_lengths(forms.select(F.col("form").alias("item_id"), "text")), "benchmark-items")
     short = [r[0] for r in items.where(F.col("n_words").between(1, SHORT - 1)).select("n_words").distinct().collect()]
     searches = [(items.where(F.col("n_words") >= max(SHORT, width)), width, False)]
     searches += [(items.where(F.col("n_words") == n), n, True) for n in sorted(short)]
@@ -167,7 +170,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 5, le
     )
     consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["a"])))
     share = F.greatest(F.col("held") / F.col("n"), F.when(F.col("n_loose") > 0, F.col("held_loose") / F.col("n_loose")))
-    best = aligned.where(consistent).join(sizes, "item_id").groupBy("doc_id", "item_id").agg(
+    named = forms.select("form", F.col("item_id").alias("named"))
+    aligned = aligned.where(consistent).join(sizes, "item_id").join(named, F.col("item_id") == F.col("form"))
+    best = aligned.drop("item_id").withColumnRenamed("named", "item_id").groupBy("doc_id", "item_id").agg(
         F.max(F.struct(share.alias("coverage"), (~F.forall("pairs", lambda p: p["a"] == p["b"])).alias("reworded"))).alias("best")
     )
     return best.select("doc_id", "item_id", "best.*").where(F.col("coverage") >= least)

@@ -59,3 +59,8 @@ def test_finds_short_and_number_heavy_items(spark):
     assert found(spark, "What is 45% of 380?", ["Then: what is 45% of 380? Say it.", "what is 30% of 380?"]) == [0]
     row = "What comes next: 2, 4, 8, 16, 32, 64, 128, 256, 512?"
     assert found(spark, row, ["So. " + row, "7 " * 50, "1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11"]) == [0]
+
+
+def test_finds_copies_in_other_case(spark):
+    item = "Which king of England signed the Magna Carta at Runnymede in 1215?"
+    assert found(spark, item, [item, item.lower(), item.upper(), "which king of france was it"]) == [0, 1, 2]
