@@ -17,7 +17,7 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm.storage import stored
@@ -93,14 +93,17 @@ class _Archive:
         return {"file": self.name, "records": self.records, "bytes": size}
 
 
+def _digest() -> Column:
+    return F.sha2(F.encode(F.coalesce("html", F.lit("")), "UTF-8"), 256).alias("digest")
+
+
 def first_copies(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
-    """``(page_id, refers_to)`` of pages whose payload a page with a smaller id has too."""
-    payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
+    """``(page_id, digest, refers_to)`` of pages whose payload a page with a smaller id has too."""
     digests = stored(
-        pages.where(F.octet_length("html") >= least_bytes).select("page_id", F.sha2(payload, 256).alias("digest")), "page-digests"
+        pages.where(F.octet_length("html") >= least_bytes).select("page_id", _digest()), "page-digests"
     )
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
-    return digests.join(first.where("n > 1"), "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(first.where("n > 1"), "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, date: datetime | None = None) -> DataFrame:
@@ -111,7 +114,7 @@ def write_archives(pages: DataFrame, folder: str, date: datetime | None = None)
     Returns ``(file, records, bytes)``; an empty table makes no files.
     """
     stamp = (date or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
-    pages = pages.select("page_id", "url", "html").join(first_copies(pages), "page_id", "left")
+    pages = pages.select("page_id", "url", "html", _digest()).join(first_copies(pages), ["page_id", "digest"], "left")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sample: list[bytes] = []

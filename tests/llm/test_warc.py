@@ -21,3 +21,11 @@ def test_round_trip(spark, scratch):
         assert r["payload"] == (None if page_id in (400, 401) else payload)
     empty = warc.write_archives(pages.limit(0), folder)
     assert empty.count() == 0 and warc.read_archives(empty, folder).count() == 0
+
+
+def test_pages_that_share_an_id_keep_their_own_text(spark, scratch):
+    one, two, new = ("<p>" + word * 60 for word in ("one ", "two ", "new "))
+    pages = spark.createDataFrame([(1, "a", one), (2, "b", two), (5, "c", one), (5, "d", two), (5, "e", new)], "page_id long, url string, html string")
+    folder = f"file://{scratch}/archives"
+    got = warc.read_archives(warc.write_archives(pages, folder), folder).where("page_id = 5").collect()
+    assert sorted((r["url"], r["refers_to"], r["payload"]) for r in got) == [("c", 1, None), ("d", 2, None), ("e", None, new.encode())]
