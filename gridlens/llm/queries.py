@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridlens.llm import (
     decontamination,
     line_dedup,
+    minhash,
     mixing,
     personal_data,
     quality,
@@ -94,3 +95,8 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents without lines that repeat an earlier one up to a few edits."""
     return line_dedup.dedup_lines(_table(spark, sf_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles, and which one is kept."""
+    return minhash.near_duplicates(_table(spark, sf_dir, "documents"), width=4)
