@@ -44,9 +44,11 @@ _JSON_OPTIONS = {
 #: A body set between these is one element if it is one document and nothing else.
 _BEFORE, _AFTER = '{"d": [', "]}"
 _ALONE = "d ARRAY<STRUCT<deprecated: STRING>>, _corrupt_record STRING"
-#: A series whose name is not a string, and a quoted word that would be read as a number.
+#: Signs of a name that is not a string and of a quoted word that would be read as a number.
+#: They may stand in fields that do not matter, so bodies with either are looked at more closely.
 _NAME_NOT_TEXT = r'"name"\s*:\s*[-0-9tf\[{]'
 _QUOTED_NUMBER = r'[\[,]\s*"[+-]?(NaN|INF|Infinity)"\s*[,\]]'
+_SERIES_KINDS = "production_types ARRAY<STRUCT<name: VARIANT, data: ARRAY<VARIANT>>>"
 #: Epoch seconds of the years 1 to 9999, which timestamps can hold.
 EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 _TOP_TEXT = "unix_seconds STRING, production_types STRING, _corrupt_record STRING"
@@ -106,9 +108,18 @@ def classify_payloads(raw: DataFrame) -> DataFrame:
     ).withColumn(
         "_loose",
         F.when(failed & pt.isNotNull(), F.from_json(body, _SERIES_TEXT)["production_types"]),
+    ).withColumn(
+        "_kinds",
+        F.when(
+            body.rlike(_NAME_NOT_TEXT) | body.rlike(_QUOTED_NUMBER),
+            F.from_json(body, _SERIES_KINDS)["production_types"],
+        ),
     )
 
-    loose = F.col("_loose")
+    loose, kinds = F.col("_loose"), F.col("_kinds")
+
+    def any_kind(test) -> Column:
+        return F.coalesce(F.exists(kinds, test), F.lit(False))
 
     def raw_data(i: Column) -> Column:
         return F.ltrim(F.try_element_at(loose, i + F.lit(1))["data"])
@@ -139,9 +150,13 @@ def classify_payloads(raw: DataFrame) -> DataFrame:
     missing = us.isNull() | pt.isNull() | F.exists(state, lambda x: x == F.lit("missing"))
     null_ts = F.exists(us, lambda t: t.isNull())
     far = F.exists(us, lambda t: ~t.between(*EPOCH_RANGE))
-    no_name = F.exists(pt, lambda s: s["name"].isNull()) | body.rlike(_NAME_NOT_TEXT)
+    no_name = F.exists(pt, lambda s: s["name"].isNull()) | any_kind(
+        lambda s: F.schema_of_variant(s["name"]) != "STRING"
+    )
     reserved = F.exists(pt, lambda s: series_column(s["name"]).isin(*RESERVED_NAMES))
-    non_numeric = F.exists(state, lambda x: x == F.lit("non_numeric")) | body.rlike(_QUOTED_NUMBER)
+    non_numeric = F.exists(state, lambda x: x == F.lit("non_numeric")) | any_kind(
+        lambda s: F.exists(s["data"], lambda v: F.schema_of_variant(v) == "STRING")
+    )
     mismatch = F.exists(pt, lambda s: F.size(s["data"]) != F.size(us))
 
     reason = F.when(bad_json, F.lit("bad_json"))
@@ -154,7 +169,7 @@ def classify_payloads(raw: DataFrame) -> DataFrame:
         step.withColumn("reason", reason)
         .withColumn("valid", F.col("reason").isNull())
         .withColumn("n_timestamps", F.when(us.isNotNull(), F.size(us)))
-        .drop("_top", "_loose", "_state", "_alone")
+        .drop("_top", "_loose", "_kinds", "_state", "_alone")
     )
 
 

@@ -93,6 +93,12 @@ def test_invalid_json_and_types(spark):
         good.replace('"Load"', "5"): "missing_name",
         good.replace("[1]", '["NaN"]'): "non_numeric",
         good.replace("[1]", '[ "Infinity" ]'): "non_numeric",
+        # Fields that the feed may add, at every level, with names and values of any kind.
+        good.replace('"deprecated"', '"meta": {"name": 5, "data": ["NaN"]}, "name": ["x"], "tags": ["a", "NaN"], "deprecated"'): None,
+        good.replace('"name"', '"unit": {"name": 1, "data": "x"}, "tags": ["NaN"], "name"'): None,
+        good.replace('"name"', '"unit": {"name": 1}, "tags": ["NaN"], "name"').replace("[1]", '[NaN]'): None,
+        good.replace('"name"', '"unit": {"name": 1}, "name"').replace('"Load"', "[1]"): "missing_name",
+        good.replace('"name"', '"unit": {"name": 1}, "name"').replace("[1]", '["-INF"]'): "non_numeric",
     }
     rows = [row(i, "a", at(2), text) for i, text in enumerate(bodies)]
     got = {r["payload_id"]: r["reason"] for r in validate_payloads(landed(spark, *rows)).collect()}
