@@ -57,6 +57,12 @@ def utc_day(instant: Column) -> Column:
     return F.date_format(utc_wall_time(instant), "yyyy-MM-dd")
 
 
+def utc_hour(instant: Column) -> Column:
+    """The start of the instant's UTC hour, in any session time zone."""
+    us = F.unix_micros(instant)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(3_600_000_000)))
+
+
 def _as_utc(value: dt.datetime | str) -> dt.datetime:
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))

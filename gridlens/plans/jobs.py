@@ -14,12 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.functions.time import resolve_as_of
-from gridlens.operators import feed_history, headlines, merge, payloads, periods, profiles, quality, series
+from gridlens.operators import feed_history, headlines, merge, payloads, periods, profiles, quality, rollup, series
 from gridlens.plans import dashboard
 from gridlens.plans.ingest import ingest
 from gridlens.plans.workspace import fresh_folder, spread
 from gridlens.schema import measure_columns
-from gridlens.sources.readings_table import ReadingsTable
+from gridlens.sources.hourly_table import HourlyTable
+from gridlens.sources.readings_table import ReadingsTable, create_table
 from gridlens.sources.tables import read_payloads, read_readings, read_zones
 from gridlens.streaming.ingest_stream import StreamPaths, read_status, start_stream_ingest
 
@@ -366,22 +367,35 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir).summary
 
 
+def maintain_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hourly rollup after a bulk load, of which it renews only the hours it touches."""
+    root = fresh_folder(spark, "rollup")
+    table = create_table(spark, f"{root}/readings", read_readings(spark, data_dir))
+    hours = HourlyTable(spark, f"{root}/rollup", quality.hourly_rollup)
+    hours.build(table)
+    ingest(spark, read_payloads(spark, data_dir), table.path, f"{root}/quarantine", summaries=[hours])
+    return rollup.with_values(hours.read())
+
+
 # -- streaming -----------------------------------------------------------------
 
-def _stream(spark: SparkSession, data_dir: str) -> StreamPaths:
+def _stream(spark: SparkSession, data_dir: str, reports: bool = False) -> StreamPaths:
     root = fresh_folder(spark, "stream")
+    base = read_readings(spark, data_dir)
     paths = StreamPaths(
         table=f"{root}/readings",
         quarantine=f"{root}/quarantine",
         status=f"{root}/status",
         checkpoint=f"{root}/checkpoint",
+        reports=f"{root}/reports" if reports else None,
     )
     q = start_stream_ingest(
         spark,
         f"{data_dir}/grid_payload[s].parquet",  # as a pattern, one file and a folder of them read alike
         paths,
         available_now=True,
-        base=read_readings(spark, data_dir),
+        base=base,
+        as_of=resolve_as_of(spark, base, None) if reports else None,
     )
     q.awaitTermination()
     return paths
@@ -402,3 +416,8 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest-status table a streaming load keeps current."""
     return read_status(spark, _stream(spark, data_dir).status)
+
+
+def stream_period_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored dashboard of all zones and periods that a streaming load keeps current."""
+    return dashboard.read_report(spark, _stream(spark, data_dir, reports=True).reports, "period_dashboard")

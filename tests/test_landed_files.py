@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 
 from gridlens.operators.payloads import validate_payloads
-from gridlens.sources.landed_files import read_landed_files
-from payload_fixtures import body, ts
+from gridlens.plans.ingest import read_quarantine
+from gridlens.sources.landed_files import read_landed_files, response_path, stream_landed_files
+from gridlens.sources.readings_table import ReadingsTable
+from gridlens.streaming import StreamPaths, start_stream_ingest
+from payload_fixtures import at, body, ts
 
 
 def land(root, zone, epoch, text):
@@ -30,3 +33,55 @@ def test_reads_every_file_whole(spark, scratch):
     assert all(r["landed_at"] is not None for r in rows.values())
     reasons = sorted((r["reason"] or "") for r in validate_payloads(read_landed_files(spark, scratch)).collect())
     assert reasons == ["", "", "bad_json"]
+
+
+ODD_ZONES = ["a b", "x/y", "..", "zone=1", "100%", "%41", "é\n\"'", "01", ""]
+
+
+def test_odd_zone_codes_come_back_exactly(spark, scratch):
+    # made-up zone codes; every second file is empty
+    for i, zone in enumerate(ODD_ZONES):
+        path = os.path.join(scratch, response_path(zone, -i, at(1, i), at(2, i).replace(microsecond=i)))
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("{}" * (i % 2))
+    os.makedirs(os.path.join(scratch, "zone=a b"), exist_ok=True)
+    open(os.path.join(scratch, "zone=a b", "1704067200.json"), "w").close()
+    rows = read_landed_files(spark, scratch).collect()
+    got = {(r["payload_id"], r["zone"], r["fetched_at"].hour - rows[0]["fetched_at"].hour, r["landed_at"].microsecond, r["body"])
+           for r in rows if r["payload_id"] <= 0 and r["payload_id"] > -100}
+    first = rows[0]["fetched_at"].hour
+    assert {(i, z, (h + first) % 24, us, b) for i, z, h, us, b in got} == {
+        (-i, zone, i, i, "{}" * (i % 2)) for i, zone in enumerate(ODD_ZONES)
+    }
+    assert [r["zone"] for r in rows if not -100 < r["payload_id"] <= 0] == ["a b"]
+    assert read_landed_files(spark, f"{scratch}/none").count() == 0
+
+
+def test_stream_of_files_restarts_and_takes_files_of_any_age(spark, scratch):
+    paths = StreamPaths(*[f"{scratch}/{name}" for name in ("t", "q", "s", "ck")])
+
+    def land_file(zone, pid, fetched, landed, text, age=None):
+        path = os.path.join(scratch, "files", response_path(zone, pid, fetched, landed))
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(text)
+        os.utime(path, age)
+
+    def run():
+        stream = stream_landed_files(spark, f"{scratch}/files", f"{scratch}/log")
+        start_stream_ingest(spark, stream, paths, available_now=True).awaitTermination()
+        return sorted((r["datetime"].day, r["load"]) for r in ReadingsTable(spark, paths.table).read().collect())
+
+    land_file("a b", 1, at(5), at(9), body([ts(5)], {"Load": [200]}))
+    land_file("a b", 2, at(5), at(9), "")
+    assert run() == [(5, 200.0)]
+    assert run() == [(5, 200.0)]
+    # Lands next with an older name and modification time: the later landing stays in force.
+    land_file("a b", 3, at(4), at(8), body([ts(5), ts(4)], {"Load": [100, 40]}), age=(0, 0))
+    land_file("c", 4, at(4), at(8), "", age=(0, 0))
+    assert run() == [(4, 40.0), (5, 200.0)]
+    rejected = read_quarantine(spark, paths.quarantine).collect()
+    assert sorted((r["payload_id"], r["zone"], r["reason"]) for r in rejected) == [(2, "a b", "bad_json"), (4, "c", "bad_json")]
+    paths.checkpoint += "-new"  # all files are read again, without another effect
+    assert run() == [(4, 40.0), (5, 200.0)]

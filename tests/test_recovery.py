@@ -11,8 +11,8 @@ from gridlens.operators.headlines import latest_status
 from gridlens.operators.payloads import validate_payloads
 from gridlens.operators.quality import duplicate_keys
 from gridlens.plans.history import energy_by_month, reconcile_backfills
-from gridlens.plans.ingest import ingest
-from gridlens.sources.readings_table import ReadingsTable
+from gridlens.plans.ingest import STEPS, ingest, read_quarantine, resume_load
+from gridlens.sources.readings_table import ReadingsTable, create_table
 from gridlens.streaming import StreamPaths, read_status, start_stream_ingest
 from payload_fixtures import LANDING, at, body, row, ts
 
@@ -155,3 +155,42 @@ def test_backfills_fill_only_hours_without_finer_readings(spark):
     month = energy_by_month(full).first()
     assert (month["n_hours"], month["load_mwh"], month["export_mwh"], month["renewable_mwh"]) == (3, 25.0, 25.0, 2.0)
     assert month["month"] == dt.date(2024, 1, 1) and month["renewable_pct"] == 100.0
+
+
+@pytest.mark.parametrize("stop, first", [*[(step, False) for step in STEPS], ("widened", True), ("replaced", True)])
+def test_load_resumes_from_every_step(spark, scratch, stop, first):
+    """``first`` starts the table from an export; otherwise it exists and its rows are replaced."""
+    rows = [("a", at(1), 1.0), ("a", at(1), 2.0), ("a", at(2), 3.0), ("b", None, 4.0), ("b", at(5, month=3), 5.0)]
+    base = spark.createDataFrame(rows, READINGS)
+    where = f"{scratch}/t", f"{scratch}/q"
+    if not first:
+        create_table(spark, where[0], base)
+    options = {"base": base} if first else {}
+    new = landed(
+        spark, row(1, "a", at(3), body([ts(1), ts(3)], {"Load": [10, 30], "Solar": [1, 2]})), row(2, "a", at(3), ""),
+    )
+
+    def interrupt(step):
+        if step != stop:
+            return
+        table = ReadingsTable(spark, where[0])
+        if table.pending_stage():  # the overwrite has removed the touched rows and written a part of the new ones
+            part = spark.read.parquet(table.pending_stage()).drop("_had").where("load > 5")
+            part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ts__month").parquet(table.data_path)
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        ingest(spark, new, *where, on_step=interrupt, **options)
+    if first and stop == "widened":
+        with pytest.raises(ValueError):
+            resume_load(spark, *where)
+    resume_load(spark, *where, **options)
+    assert resume_load(spark, *where) is None
+    table = ReadingsTable(spark, where[0])
+    assert table.schema().fieldNames() == ["zone", "datetime", "load", "solar"]
+    got = [(r["zone"], r["datetime"] and (r["datetime"].month, r["datetime"].day), r["load"], r["solar"]) for r in table.read().collect()]
+    assert sorted(got, key=str) == sorted([
+        ("a", (1, 1), 10.0, 1.0), ("a", (1, 2), 3.0, None), ("a", (1, 3), 30.0, 2.0), ("b", None, 4.0, None), ("b", (3, 5), 5.0, None),
+    ], key=str)
+    assert [r["payload_id"] for r in read_quarantine(spark, where[1]).collect()] == [2]
+    assert {r["zone"]: r["rows_total"] for r in table.zone_totals().collect()} == {"a": 3, "b": 2}
