@@ -63,7 +63,8 @@ def utc_hour(instant: Column) -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(3_600_000_000)))
 
 
-def _as_utc(value: dt.datetime | str) -> dt.datetime:
+def as_utc(value: dt.datetime | str) -> dt.datetime:
+    """A moment in UTC; without an offset it is taken as UTC."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
     if value.tzinfo is None:
@@ -73,7 +74,7 @@ def _as_utc(value: dt.datetime | str) -> dt.datetime:
 
 def period_start(as_of: dt.datetime | str, days: int) -> dt.datetime:
     """Inclusive start of a trailing period: ``as_of`` minus ``days`` x 86,400 s."""
-    return _as_utc(as_of) - dt.timedelta(seconds=86_400 * int(days))
+    return as_utc(as_of) - dt.timedelta(seconds=86_400 * int(days))
 
 
 def resolve_as_of(
@@ -89,10 +90,10 @@ def resolve_as_of(
     With no readings at all, the current time is used.
     """
     if as_of is not None:
-        return _as_utc(as_of)
+        return as_utc(as_of)
     conf = spark.conf.get(AS_OF_CONF, None)
     if conf:
-        return _as_utc(conf)
+        return as_utc(conf)
     newest = None
     if readings is not None:
         by_zone = readings.groupBy(ZONE).agg(F.max(F.unix_micros(F.col(DATETIME))).alias("m"))

@@ -253,6 +253,11 @@ def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.hourly_rollup(read_readings(spark, data_dir))
 
 
+def unusual_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values far outside what is usual for their zone, series, hour and type of day."""
+    return quality.unusual_readings(read_readings(spark, data_dir))
+
+
 # -- landed payloads -----------------------------------------------------------
 
 def landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
