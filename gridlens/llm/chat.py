@@ -112,13 +112,19 @@ def read_turns(text: str) -> list[tuple[str, str]]:
 
 
 def read_loss_text(text: str, starts: np.ndarray, ends: np.ndarray, mask: np.ndarray) -> str:
-    """All text under the loss mask; tokens that share a character count it once."""
-    parts, done = [], 0
+    """All text under the loss mask; tokens that share a character count it once.
+
+    Each masked stretch is read by itself, so the end of one text and the begin of
+    the next are never taken for an escape.
+    """
+    stretches, done = [], -1
     for a, b in zip(starts[mask], ends[mask], strict=True):
+        if a > done:
+            stretches.append([])
         if b > done:
-            parts.append(text[max(a, done) : b])
+            stretches[-1].append(text[max(a, done) : b])
             done = b
-    return unescape("".join(parts))
+    return "".join(unescape("".join(parts)) for parts in stretches)
 
 
 def summarize_formatted(formatted: DataFrame) -> DataFrame:

@@ -23,7 +23,22 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?=[\x20A-Z0-9])")
+#: Countries by the length of their bank account numbers (IBAN).
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU",
+    31: "MT SC", 32: "LC",
+}
+#: For each country what follows the check digits: groups of four, then the rest.
+_IBAN_REST = {
+    country: re.compile(
+        r"(?:\x20?[A-Z0-9]{4}){%d}" % (length // 4 - 1)
+        + (r"\x20?[A-Z0-9]{%d}" % (length % 4) if length % 4 else "") + "(?![A-Za-z0-9])"
+    )
+    for length, countries in IBAN_LENGTHS.items() for country in countries.split()
+}
 _SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _DIGITS = re.compile(r"[0-9]")
 
@@ -94,9 +109,9 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
         if 9 <= sum(c.isdigit() for c in m[0]) <= 15:
             yield "phone", *m.span()
     for m in _IBAN.finditer(text):
-        bare = m[0].replace(" ", "")
-        if 15 <= len(bare) <= 34 and passes_mod97(bare):
-            yield "iban", *m.span()
+        rest = _IBAN_REST[m[1]].match(text, m.end()) if m[1] in _IBAN_REST else None
+        if rest and passes_mod97((m[0] + rest[0]).replace(" ", "")):
+            yield "iban", m.start(), rest.end()
     for m in _SSN.finditer(text):
         yield "ssn", *m.span()
 

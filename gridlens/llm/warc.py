@@ -115,6 +115,8 @@ def write_archives(pages: DataFrame, folder: str, date: datetime | None = None)
     """
     stamp = (date or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select("page_id", "url", "html", _digest()).join(first_copies(pages), ["page_id", "digest"], "left")
+    # As text, since pandas keeps numbers with gaps as doubles, which round large ids.
+    pages = pages.withColumn("refers_to", F.col("refers_to").cast("string"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sample: list[bytes] = []
@@ -201,10 +203,10 @@ def read_archives(files: DataFrame, folder: str, batch_bytes: int = 32 << 20) ->
                         rows.append(_row(headers, block))
                         held += len(block) + 500
                         if held >= batch_bytes:
-                            yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                            yield pd.DataFrame(rows, columns=columns, dtype=object)
                             rows, held = [], 0
                 if rows:
-                    yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                    yield pd.DataFrame(rows, columns=columns, dtype=object)
 
     schema = (
         "page_id long, url string, payload_bytes long, payload_digest string, record_type string, "

@@ -1,5 +1,6 @@
 """Chat formatting: exact round trips of texts made up for the test."""
 
+import hashlib
 import random
 
 import pytest
@@ -39,6 +40,14 @@ def test_formatted_rows_give_back_turns_and_loss_text(spark):
     assert chat.format_conversations(table.limit(0)).count() == 0
 
 
+def test_texts_that_look_like_an_escape_when_joined(spark):
+    rows = [(0, 0, "assistant", "a <"), (0, 1, "user", "x"), (0, 2, "assistant", "\\| b"), (0, 3, "assistant", "| c <"), (0, 4, "assistant", "\\|")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = chat.summarize_formatted(chat.format_conversations(table)).first()
+    said = "a <\\| b| c <\\|"
+    assert (got["loss_chars"], got["loss_sha256"]) == (len(said), hashlib.sha256(said.encode()).hexdigest())
+
+
 def test_missing_tokenizer_is_an_error(spark):
     with pytest.raises(FileNotFoundError):
         chat.format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string"), "/none.json")

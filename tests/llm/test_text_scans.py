@@ -55,6 +55,11 @@ def test_checksums_and_context():
     assert personal_data.passes_mod97("GB82WEST12345698765432")
     find = personal_data.find_personal_data
     assert [s.kind for s in find("pay to IBAN GB82 WEST 1234 5698 7654 32 today")] == ["iban"]
+    # Published sample numbers, before and after other words in capitals.
+    for number in ("BE68 5390 0754 7034", "DE89370400440532013000", "NO93 8601 1117 947", "FR14 2004 1010 0505 0001 3M02 606"):
+        for after in ("", " BIC GEBABEBB", " EUR 50", " BANK", ".", " A 1"):
+            text = f"IBAN: {number}{after}"
+            assert [text[s.start : s.end] for s in find(text)] == [number]
     assert find("pay to IBAN GB83 WEST 1234 5698 7654 32 today") == []
     assert [s.kind for s in find("social security number 123-45-6789")] == ["ssn"]
     assert find("part 123-45-6789 of the order") == []

@@ -29,3 +29,12 @@ def test_pages_that_share_an_id_keep_their_own_text(spark, scratch):
     folder = f"file://{scratch}/archives"
     got = warc.read_archives(warc.write_archives(pages, folder), folder).where("page_id = 5").collect()
     assert sorted((r["url"], r["refers_to"], r["payload"]) for r in got) == [("c", 1, None), ("d", 2, None), ("e", None, new.encode())]
+
+
+def test_large_ids_stay_exact(spark, scratch):
+    text = "<p>" + "word " * 60
+    rows = [(2**60 + 1, "a", text), (2**60 + 3, "b", text), (2**60 + 5, "c", None)]
+    folder = f"file://{scratch}/archives"
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    got = warc.read_archives(warc.write_archives(pages, folder), folder).collect()
+    assert {(r["page_id"], r["refers_to"]) for r in got} == {(2**60 + 1, None), (2**60 + 3, 2**60 + 1), (2**60 + 5, None)}
