@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.llm.storage import stored
@@ -19,6 +19,9 @@ from gridlens.llm.storage import stored
 #: Edits allowed from a length on: a word may change in a long line.
 EDITS_BY_LENGTH = ((40, 2), (80, 4), (120, 6), (200, 10))
 
+#: Copies from which on a line is looked up where it first occurs.
+COMMON = 32
+
 
 def _bands(edits: int | None, min_chars: int) -> list[tuple[int, int | None, int]]:
     """First length, length after the last (None for no end) and allowed edits of each band."""
@@ -30,58 +33,81 @@ def _bands(edits: int | None, min_chars: int) -> list[tuple[int, int | None, int
     ]
 
 
-def _places(start: int, edits: int) -> Column:
-    """Where the substrings stand under which similar lines of a band meet, and whether each is indexed.
+def _segments(start: int, edits: int) -> Column:
+    """Where the substrings stand under which similar lines of a band meet, by segment.
 
     Places from the second half of the segments are negative: they count from the
     line's end. A segment is indexed at its first ``step`` places and looked for at
     every ``step``-th, which together reach all places to which it can have moved.
+    ``at`` and ``span`` bound the part of the line that holds all of these, and
+    ``moves`` are the substrings' places within it.
     """
     size, found = start // (edits + 1), []
     for i in range(edits + 1):
         reach = min(i, edits - i)
         step = min(isqrt(2 * reach + 1), 1 + size // 4)
-        sought = {move + -move % step for move in range(-reach, reach + 1)}
+        shifts = sorted({move + -move % step for move in range(-reach, reach + 1)} | set(range(step)))
         at = i * size if 2 * i <= edits else (i - edits - 1) * size
-        for shift in sorted(sought | set(range(step))):
-            values = {"band": start, "part": i, "from_end": 2 * i > edits, "at": at + shift, "size": size - step + 1, "own": 0 <= shift < step}
-            found.append(F.struct(*[F.lit(v).alias(k) for k, v in values.items()]))
+        width = size - step + 1
+        moves = F.array(*[
+            F.struct(F.lit(s - shifts[0] + 1).alias("at"), F.lit(int(0 <= s < step)).alias("own")) for s in shifts
+        ])
+        values = {
+            "seed": start * 64 + i, "from_end": 2 * i > edits, "at": at + shifts[0] + 1,
+            "span": shifts[-1] - shifts[0] + width, "width": width,
+        }
+        found.append(F.struct(*[F.lit(v).alias(k) for k, v in values.items()], moves.alias("moves")))
     return F.array(*found)
 
 
+def _index(lines: DataFrame, bands: list[tuple[int, int | None, int]]) -> DataFrame:
+    """``(key, entry)`` of every substring; ``entry`` is the line's id, plus one where it is indexed."""
+    # A line also looks for those of the band below that it exceeds by no more than their edits.
+    length = F.col("length")
+    by_band = [
+        F.when((length >= start) & (F.lit(True) if end is None else length < end + allowed), _segments(start, allowed))
+        for start, end, allowed in bands
+    ]
+    cut = lines.withColumn("length", F.length("line")).where(length >= bands[0][0]).select(
+        "line_id", "line", "length", F.explode(F.flatten(F.array_compact(F.array(*by_band)))).alias("s")
+    )
+    at = F.col("s.at") + F.when(F.col("s.from_end"), length).otherwise(0)
+    cut = cut.select("line_id", F.substring("line", at, F.col("s.span")).alias("part"), "s.seed", "s.width", F.explode("s.moves").alias("m"))
+    return cut.select(
+        F.xxhash64("seed", F.substring("part", F.col("m.at"), F.col("width"))).alias("key"),
+        (F.col("line_id") + F.col("m.own")).alias("entry"),
+    )
+
+
 def repeated_lines(docs: DataFrame, edits: int | None = None, min_chars: int = 40) -> DataFrame:
     """``(doc_id, version, line_no)`` of every line to remove; see :func:`dedup_lines`."""
     bands = _bands(edits, min_chars)
     lines = docs.select(
         "doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")
     ).where(F.col("line").rlike(r"\S"))
-    lines = lines.withColumn("line_id", F.xxhash64("line", F.length("line")))
+    # Even numbers, so that an index entry has room for a mark.
+    lines = lines.withColumn("line_id", F.xxhash64("line", F.length("line")).bitwiseAND(F.lit(-2)))
     places = stored(lines.select("doc_id", "version", "line_no", "line_id"), "line-places")
     place = F.struct("doc_id", "version", "line_no")
-    firsts = stored(places.groupBy("line_id").agg(F.min(place).alias("first")), "line-firsts")
-
-    # A line also looks for those of the band below that it exceeds by no more than their edits.
-    length = F.length("line")
-    keyed = lines.where(length >= bands[0][0]).withColumn("length", length)
-    places_by_band = [
-        F.when((F.col("length") >= start) & (F.lit(True) if end is None else F.col("length") < end + allowed), _places(start, allowed))
-        for start, end, allowed in bands
-    ]
-    keyed = keyed.select("line_id", "line", "length", F.explode(F.flatten(F.array_compact(F.array(*places_by_band)))).alias("p"))
-    at = F.col("p.at") + F.when(F.col("p.from_end"), F.col("length")).otherwise(0)
-    keyed = keyed.select(
-        "line_id", F.xxhash64("p.band", "p.part", F.substring(F.col("line"), at + 1, F.col("p.size"))).alias("key"), "p.own"
-    )
-    shared = keyed.groupBy("key").agg(
-        F.min("line_id").alias("a"), F.max("line_id").alias("b"), F.max("own").alias("own")
-    )
-    met = keyed.join(shared.where("a <> b and own").select("key"), "key", "left_semi").distinct()
+    firsts = stored(places.groupBy("line_id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")), "line-firsts")
+
+    # A line with many copies is indexed where it first occurs, so none of its keys is a hot one.
+    common = firsts.where(F.col("copies") >= COMMON).select("line_id", "first")
+    firsts = firsts.drop("copies")
+    once = lines.join(common, "line_id", "left").where(F.col("first").isNull() | (F.col("first") == place))
+    # One exchange by key finds the substrings of several lines and keeps their entries.
+    same = Window.partitionBy("key")
+    line_id, own = F.col("entry").bitwiseAND(F.lit(-2)), F.col("entry").bitwiseAND(F.lit(1))
+    met = _index(once, bands).select(
+        "key", "entry", F.min(line_id).over(same).alias("a"), F.max(line_id).over(same).alias("b"), F.max(own).over(same).alias("any")
+    ).where("a <> b and any = 1")
+    met = met.select("key", line_id.alias("line_id"), (own == 1).alias("own")).distinct()
     met = stored(met.join(firsts, "line_id"), "line-meetings")
-
-    # The text of a line that meets others is read where the line first occurs.
     spots = met.select("line_id", "first.*").distinct().groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("line_no", "line_id")).alias("spots")
     )
+
+    # The text of a line that meets others is read where the line first occurs.
     texts = docs.withColumn("version", F.xxhash64("text")).join(spots, ["doc_id", "version"]).select(
         F.split("text", "\n", -1).alias("lines"), F.explode("spots").alias("s")
     ).select(F.col("s.line_id").alias("line_id"), F.get("lines", F.col("s.line_no")).alias("line"))

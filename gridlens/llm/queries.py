@@ -68,7 +68,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     marks = _table(spark, sf_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    tagger = toxicity.learn(docs.select("doc_id", "text").join(marks, "doc_id"))
+    tagger = toxicity.learn(docs, marks)
     return toxicity.score_toxicity(docs, tagger).select(
         "doc_id", held_out.alias("held_out"), "score",
         F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"), "spans",

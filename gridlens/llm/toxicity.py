@@ -25,6 +25,13 @@ _WORD = re.compile(r"[^\W\d_]+")
 _SURPLUS = 1.0
 #: Words on either side of a labelled one that the field learns from.
 _CONTEXT = 3
+#: Places with a toxic word that the field learns from in one text; half as many with words spelled like one.
+PLACES = 6
+
+
+def _spread(places: list[int], most: int) -> list[int]:
+    """At most ``most`` of the places, evenly spread over the whole text."""
+    return [places[i * len(places) // most] for i in range(most)] if len(places) > most else places
 
 
 def _spelling(word: str) -> tuple[str, ...]:
@@ -81,7 +88,7 @@ class Tagger:
             # Stretches around toxic words, words spelled like them, and one any text has.
             spots = [i for i, w in enumerate(words) if w in known] if t else []
             alike = [i for i, w in enumerate(words) if like[w] and w not in known]
-            for i in spots[:6] + alike[:3] + [7 * len(words) // 11] * bool(words):
+            for i in _spread(spots, PLACES) + _spread(alike, PLACES // 2) + [7 * len(words) // 11] * bool(words):
                 lo, hi = max(0, i - _CONTEXT), min(len(words), i + _CONTEXT + 1)
                 inside = [bool(t) and w in known for w in words[lo:hi]]
                 chains.append([self._features(words, j) for j in range(lo, hi)])
@@ -145,13 +152,21 @@ class Tagger:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * x + self.offset)))), spans
 
 
-def learn(labelled: DataFrame, max_per_class: int = 3000) -> Tagger:
-    """Fit on at most ``max_per_class`` toxic and as many other rows of ``(doc_id, text, toxic)``,
-    chosen by a hash of the id. Null labels are left out; null texts are empty."""
-    rows = []
+def learn(docs: DataFrame, labels: DataFrame, max_per_class: int = 3000) -> Tagger:
+    """Fit on the documents of at most ``max_per_class`` ids labelled toxic and as many others.
+
+    ``labels`` has ``doc_id`` and ``toxic``. Ids are chosen by their hash from the
+    labels alone, so that only the chosen texts are ever moved. Ids without a document
+    and null labels teach nothing; null texts are empty.
+    """
+    chosen = None
     for value in (0, 1):
-        part = labelled.where(F.col("toxic") == value).select("text", "toxic", F.xxhash64("doc_id").alias("h"))
-        rows += part.orderBy("h", F.xxhash64("text")).limit(max_per_class).collect()
+        ids = labels.where(F.col("toxic") == value).select("doc_id", F.lit(value).alias("toxic")).distinct()
+        ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class)
+        chosen = ids if chosen is None else chosen.union(ids)
+    # At most twice max_per_class ids.
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect()
+    rows.sort(key=lambda r: (r["doc_id"], r["toxic"], r["text"] or ""))
     return Tagger([r["text"] or "" for r in rows], [r["toxic"] for r in rows])
 
 

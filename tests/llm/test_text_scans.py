@@ -165,11 +165,12 @@ def test_toxicity_on_texts_not_learned_from(spark):
         return " ".join(words)
 
     rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(400)] + [(900, None, 0), (901, "x", None)]
-    tagger = toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    tagger = toxicity.learn(labelled, labelled)
     texts = [text(i % 2 == 0) for i in range(100)] + [None, "", "BLORGISH kalomi", "İ snarkoth"]
     got = toxicity.score_toxicity(frame(spark, texts), tagger).orderBy("doc_id").collect()
     assert [r["score"] >= 0.5 for r in got] == [i % 2 == 0 for i in range(100)] + [False, False, True, True]
     assert [(s["start"], s["end"]) for s in got[102]["spans"]] == [(0, 8)]
-    nobody = toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string, toxic int").where("toxic = 0"))
+    nobody = toxicity.learn(labelled, labelled.where("toxic = 0"))
     assert nobody.score("blorgish")[0] < 0.5
     assert toxicity.score_toxicity(frame(spark, texts).where(F.lit(False)), tagger).count() == 0
