@@ -62,6 +62,7 @@ def all_sql() -> dict[str, str]:
         "zone_staleness": _fill(quality.ZONE_STALENESS_SQL),
         "quality_summary": _fill(quality.QUALITY_SUMMARY_SQL),
         "hourly_rollup": _fill(quality.HOURLY_ROLLUP_SQL),
+        "frozen_series": quality.FROZEN_SERIES_SQL,
         "unusual_readings": quality.UNUSUAL_READINGS_SQL,
         "sustainability_summary": _fill(dashboard.SUSTAINABILITY_SUMMARY_SQL, periods_=(d,)),
         "consumption_summary": _fill(dashboard.CONSUMPTION_SUMMARY_SQL, periods_=(d,)),

@@ -12,17 +12,19 @@ session's ``spark.checkpoint.dir`` and return them read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlens.functions.time import resolve_as_of
 from gridlens.operators import feed_history, headlines, merge, payloads, periods, profiles, quality, rollup, series
 from gridlens.plans import dashboard
 from gridlens.plans.ingest import ingest
 from gridlens.plans.workspace import fresh_folder, spread
-from gridlens.schema import measure_columns
+from gridlens.schema import LANDING_SCHEMA, measure_columns
 from gridlens.sources.hourly_table import HourlyTable
 from gridlens.sources.readings_table import ReadingsTable, create_table
 from gridlens.sources.tables import read_payloads, read_readings, read_zones
-from gridlens.streaming.ingest_stream import StreamPaths, read_status, start_stream_ingest
+from gridlens.streaming.ingest_stream import ANY_AGE, StreamPaths, read_status, start_stream_ingest
+from gridlens.streaming.outage_alerts import read_alerts, start_outage_alerts
 
 #: Default dashboard period, in days.
 DAYS = 30
@@ -258,6 +260,11 @@ def unusual_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unusual_readings(read_readings(spark, data_dir))
 
 
+def frozen_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of four or more readings in which a series repeats one value."""
+    return quality.frozen_series(read_readings(spark, data_dir))
+
+
 # -- landed payloads -----------------------------------------------------------
 
 def landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,3 +433,25 @@ def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_period_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dashboard of all zones and periods that a streaming load keeps current."""
     return dashboard.read_report(spark, _stream(spark, data_dir, reports=True).reports, "period_dashboard")
+
+
+def stream_outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts of all silences of active zones, as a stream raises and clears them.
+
+    The landed responses are streamed first; then the clock, which stands still
+    meanwhile, moves on to the report clock, and zones silent by then are reported.
+    """
+    _, as_of = _period(spark, data_dir)
+    root = fresh_folder(spark, "alerts")
+    tick = spark.range(1).select(F.lit(as_of).alias("at"))
+    tick.limit(0).write.parquet(f"{root}/clock")
+    for moved in (False, True):
+        if moved:
+            tick.write.mode("append").parquet(f"{root}/clock")
+        landed = spark.readStream.schema(LANDING_SCHEMA).option("maxFileAge", ANY_AGE)
+        landed = landed.parquet(f"{data_dir}/grid_payload[s].parquet").where(F.col("landed_at") <= F.lit(as_of))
+        clock = spark.readStream.schema(tick.schema).parquet(f"{root}/clock")
+        start_outage_alerts(
+            landed, clock, read_zones(spark, data_dir), f"{root}/events", f"{root}/checkpoint", available_now=True
+        ).awaitTermination()
+    return read_alerts(spark, f"{root}/events")
