@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.measures import family_sum
-from gridlens.functions.time import as_utc, local_time
+from gridlens.functions.time import as_utc, local_time, period_start, resolve_as_of
 from gridlens.operators import merge, payloads
 from gridlens.operators.feed_history import is_backfill
+from gridlens.operators.forecast import demand_forecast
 from gridlens.operators.periods import timestamped_rows
 from gridlens.schema import BALANCE, DATETIME, DEFAULT_TZ, FOSSIL, LOAD, RENEWABLE, SHARE, ZONE, measure_columns
+from gridlens.plans.workspace import fresh_folder
 from gridlens.sources.tables import read_payloads, read_readings
 
 _HOUR = 3600
@@ -191,3 +193,14 @@ def backfill_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy used, generated, imported and exported per zone and month."""
     return energy_by_month(backfill_reconciliation(spark, data_dir))
+
+
+def forecast_against_actual(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Demand of the last ``days`` as it would have been forecast before them, beside what was measured.
+
+    The hourly history is written once, as the forecast reads it for both.
+    """
+    start = period_start(resolve_as_of(spark, read_readings(spark, data_dir), None), days)
+    path = fresh_folder(spark, "hourly-history")
+    backfill_reconciliation(spark, data_dir).select(ZONE, "hour_start", LOAD).write.parquet(path)
+    return demand_forecast(spark.read.parquet(path), start, days)
