@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.llm.storage import stored
@@ -72,10 +72,11 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, min_chars: int = 4
     keyed = keyed.select(
         "line_id", F.xxhash64("p.band", "p.part", F.substring(F.col("line"), at + 1, F.col("p.size"))).alias("key"), "p.own"
     )
-    shared = keyed.groupBy("key").agg(
-        F.min("line_id").alias("a"), F.max("line_id").alias("b"), F.max("own").alias("own")
-    )
-    met = keyed.join(shared.where("a <> b and own").select("key"), "key", "left_semi").distinct()
+    # Keys are counted and fetched in one exchange; most are held by one line alone.
+    same_key = Window.partitionBy("key")
+    met = keyed.withColumns({
+        "a": F.min("line_id").over(same_key), "b": F.max("line_id").over(same_key), "any": F.max("own").over(same_key)
+    }).where("a <> b and any").select("line_id", "key", "own").distinct()
     met = stored(met.join(firsts, "line_id"), "line-meetings")
 
     # The text of a line that meets others is read where the line first occurs.
@@ -86,6 +87,7 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, min_chars: int = 4
         F.split("text", "\n", -1).alias("lines"), F.explode("spots").alias("s")
     ).select(F.col("s.line_id").alias("line_id"), F.get("lines", F.col("s.line_no")).alias("line"))
     near = stored(met.join(texts, "line_id").withColumn("length", F.length("line")), "line-texts")
+    # Both sides read the same columns, so that they share one exchange.
     x, y = near.alias("x"), near.alias("y")
     shorter, allowed = F.least("x.length", "y.length"), F.lit(bands[0][2])
     for start, _, more in bands[1:]:
@@ -93,6 +95,7 @@ def repeated_lines(docs: DataFrame, edits: int | None = None, min_chars: int = 4
     later = x.join(
         y,
         (F.col("x.key") == F.col("y.key"))
+        & (F.col("x.line_id") != F.col("y.line_id"))
         & (F.col("x.first") > F.col("y.first"))
         & (F.col("x.own") | F.col("y.own"))
         & (F.abs(F.col("x.length") - F.col("y.length")) <= allowed)
