@@ -17,10 +17,13 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Conversations that a task holds as Python objects at a time; their tokens take many times their text.
+PIECE_ROWS = 64
+
 START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 _OPENING = re.compile(r"<(\\*)\|")
 _ESCAPED = re.compile(r"<\\(\\*)\|")
@@ -68,6 +71,19 @@ def load_tokenizer(definition: str):
     return tokenizer
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, no more than ``PIECE_ROWS`` at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, PIECE_ROWS):
+            yield batch.slice(at, PIECE_ROWS)
+
+
+def _batch(rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), types.values(), strict=True)], names=list(types)
+    )
+
+
 def format_conversations(
     conversations: DataFrame, tokenizer_file: str | None = None, learned: str = "assistant"
 ) -> DataFrame:
@@ -88,18 +104,24 @@ def format_conversations(
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     whole = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    ints = pa.list_(pa.int32())
+    types = {
+        "conv_id": pa.int64(), "text": pa.string(), "token_ids": ints, "token_starts": ints, "token_ends": ints,
+        "loss_mask": pa.list_(pa.bool_()),
+    }
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(definition.value)
-        for pdf in batches:
+        for piece in _pieces(batches):
             rows = []
-            for conv_id, turns in zip(pdf["conv_id"], pdf["turns"], strict=True):
+            for conv_id, turns in zip(piece["conv_id"].to_pylist(), piece["turns"].to_pylist(), strict=True):
                 text, spans = render([(t["role"], t["text"]) for t in turns], learned)
                 encoded = tokenizer.encode(text, add_special_tokens=False)
-                starts, ends = np.array(encoded.offsets, np.int32).reshape(-1, 2).T
-                rows.append((conv_id, text, encoded.ids, starts, ends, mask_tokens(starts, ends, spans)))
-            yield pd.DataFrame(rows, columns=["conv_id", "text", "token_ids", "token_starts", "token_ends", "loss_mask"])
+                starts, ends = np.array(encoded.offsets, np.int32).reshape(-1, 2).T.copy()
+                rows.append((conv_id, text, np.array(encoded.ids, np.int32), starts, ends, mask_tokens(starts, ends, spans)))
+            yield _batch(rows, types)
 
-    return whole.mapInPandas(
+    return whole.mapInArrow(
         run,
         "conv_id long, text string, token_ids array<int>, token_starts array<int>, "
         "token_ends array<int>, loss_mask array<boolean>",
@@ -130,20 +152,25 @@ def read_loss_text(text: str, starts: np.ndarray, ends: np.ndarray, mask: np.nda
 def summarize_formatted(formatted: DataFrame) -> DataFrame:
     """Counts and digests per conversation, read back from the formatted rows alone."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    types = {
+        "conv_id": pa.int64(), "n_turns": pa.int64(), "turns_sha256": pa.string(), "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(), "formatted_chars": pa.int64(),
+    }
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sha(text: str) -> str:
             return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
 
-        for pdf in batches:
+        for piece in _pieces(batches):
             rows = []
-            for r in pdf.itertuples(index=False):
+            for r in piece.to_pandas().itertuples(index=False):
                 turns = read_turns(r.text)
-                loss = read_loss_text(r.text, *map(np.asarray, (r.token_starts, r.token_ends, r.loss_mask)))
+                loss = read_loss_text(r.text, r.token_starts, r.token_ends, r.loss_mask.astype(bool))
                 said = "".join(f"{role}\n{text}\n" for role, text in turns)
                 rows.append((r.conv_id, len(turns), sha(said), len(loss), sha(loss), len(r.text)))
-            yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+            yield _batch(rows, types)
 
-    return formatted.select("conv_id", "text", "token_starts", "token_ends", "loss_mask").mapInPandas(
+    return formatted.select("conv_id", "text", "token_starts", "token_ends", "loss_mask").mapInArrow(
         run,
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
     )

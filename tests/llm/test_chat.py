@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
 from gridlens.llm import chat
@@ -51,3 +52,10 @@ def test_texts_that_look_like_an_escape_when_joined(spark):
 def test_missing_tokenizer_is_an_error(spark):
     with pytest.raises(FileNotFoundError):
         chat.format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string"), "/none.json")
+
+
+def test_tasks_hold_few_conversations_at_a_time():
+    batches = [pa.RecordBatch.from_pydict({"conv_id": list(range(at, at + n))}) for at, n in ((0, 1000), (1000, 1), (1001, 0))]
+    pieces = [piece["conv_id"].to_pylist() for piece in chat._pieces(batches)]
+    assert sum(pieces, []) == list(range(1001))
+    assert max(map(len, pieces)) <= chat.PIECE_ROWS
