@@ -11,6 +11,7 @@ from gridlens.operators.headlines import latest_status
 from gridlens.operators.payloads import validate_payloads
 from gridlens.operators.quality import duplicate_keys
 from gridlens.plans.history import energy_by_month, reconcile_backfills
+from gridlens.plans import ingest as loads
 from gridlens.plans.ingest import STEPS, ingest, read_quarantine, resume_load
 from gridlens.sources.readings_table import ReadingsTable, create_table
 from gridlens.streaming import StreamPaths, read_status, start_stream_ingest
@@ -194,3 +195,23 @@ def test_load_resumes_from_every_step(spark, scratch, stop, first):
     ], key=str)
     assert [r["payload_id"] for r in read_quarantine(spark, where[1]).collect()] == [2]
     assert {r["zone"]: r["rows_total"] for r in table.zone_totals().collect()} == {"a": 3, "b": 2}
+
+
+@pytest.mark.parametrize("stop", ["decoded", "merged", "replaced"])
+def test_resumed_load_does_not_repeat_finished_steps(spark, scratch, monkeypatch, stop):
+    where = f"{scratch}/t", f"{scratch}/q"
+    create_table(spark, where[0], spark.createDataFrame([("a", at(1), 1.0), ("a", at(2), 2.0)], READINGS))
+    new = landed(spark, row(1, "a", at(3), body([ts(1), ts(3)], {"Load": [10, 30]})))
+
+    def interrupt(step):
+        if step == stop:
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        ingest(spark, new, *where, on_step=interrupt)
+    monkeypatch.setattr(loads, "decode_rows", lambda *_, **__: pytest.fail("decoded again"))
+    if stop != "decoded":
+        monkeypatch.setattr(ReadingsTable, "upsert", lambda *_, **__: pytest.fail("merged again"))
+    result = resume_load(spark, *where)
+    assert values(result.table) == [(1, 10.0), (2, 2.0), (3, 30.0)]
+    assert result.summary.first().asDict() == {"zone": "a", "rows_written": 2, "rows_replaced": 1, "rows_added": 1, "rows_total": 3}
